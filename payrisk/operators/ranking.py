@@ -4,10 +4,10 @@ A window with no partition key moves every row into one task.  Ranking all payme
 score, or walking a precision-recall curve over every distinct score, needs exactly such
 an ordering, so these operators use two levels instead:
 
-1. One aggregation job samples approximate quantiles of the ordering column (and of the
-   tie-break column) and counts rows and groups.  The quantiles cut the order into
-   buckets of about ``rows_per_bucket`` rows; a value frequent enough to overflow a
-   bucket gets a bucket of its own, split further by tie-break ranges.
+1. A count fixes the number of buckets, about one per ``rows_per_bucket`` rows.  When
+   more than one is needed, a second job samples approximate quantiles of the ordering
+   column (and of the tie-break column) to cut the order into buckets; a value frequent
+   enough to fill a bucket gets a bucket of its own, split further by tie-break ranges.
 2. Each row gets its bucket with ``Bucketizer`` (a binary search on the JVM).  Per-bucket
    totals form a table of at most ``groups x buckets`` rows; a window over that small
    table gives each bucket the totals of all buckets before it.
@@ -32,14 +32,6 @@ BROADCAST_ROWS = 2_000_000
 _ACCURACY = 20_000
 
 
-def _pick(values: list[float], count: int) -> list[float]:
-    """``count - 1`` evenly spaced cut points from a sorted quantile list."""
-    if count <= 1 or not values:
-        return []
-    m = len(values) + 1
-    return [values[min(len(values) - 1, round(i * m / count) - 1)] for i in range(1, count)]
-
-
 def _splits(cuts: list[float], own: list[float]) -> list[float]:
     """Bucketizer splits from cut points, giving each value in ``own`` a bucket of its own."""
     pts = {float(c) for c in cuts if c is not None and not math.isnan(c) and not math.isinf(c)}
@@ -73,35 +65,35 @@ def running_totals(
     """
     group_cols = list(group_cols)
     sum_names = list(sums)
-    probs = [i / max_buckets for i in range(1, max_buckets)]
-    stats = [
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(order_col).cast("double"), probs, _ACCURACY).alias("q"),
-    ]
-    if tiebreak:
-        stats.append(F.percentile_approx(F.col(tiebreak).cast("double"), probs, _ACCURACY).alias("tq"))
+    stats = [F.count(F.lit(1)).alias("n")]
     if group_cols:
         stats.append(F.approx_count_distinct(F.struct(*group_cols)).alias("g"))
     row = df.agg(*stats).first()
     n = int(row["n"] or 0)
     groups = max(1, int(row["g"] or 1) if group_cols else 1)
-    quant = [float(v) for v in (row["q"] or [])]
     buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
 
+    cuts: list[float] = []
     heavy: list[float] = []
     sub_cuts: list[float] = []
-    if tiebreak and quant and n > rows_per_bucket:
-        per_q = n / max_buckets
-        counts: dict[float, int] = {}
-        for v in quant:
-            counts[v] = counts.get(v, 0) + 1
-        heavy = [v for v, c in counts.items() if c * per_q > rows_per_bucket]
-        if heavy:
-            biggest = max(counts[v] for v in heavy) * per_q
-            sub_cuts = _pick([float(v) for v in (row["tq"] or [])],
-                             max(1, min(max_buckets, math.ceil(biggest / rows_per_bucket))))
-
-    splits = _splits(_pick(quant, buckets), heavy)
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        q = [F.percentile_approx(F.col(order_col).cast("double"), probs, _ACCURACY).alias("q")]
+        if tiebreak:
+            q.append(F.percentile_approx(F.col(tiebreak).cast("double"), probs, _ACCURACY).alias("tq"))
+        qrow = df.agg(*q).first()
+        cuts = [float(v) for v in (qrow["q"] or [])]
+        if tiebreak:
+            # A value at two or more cut points holds at least a bucket's worth of rows:
+            # give it its own bucket and split that bucket by tie-break ranges.
+            counts: dict[float, int] = {}
+            for v in cuts:
+                counts[v] = counts.get(v, 0) + 1
+            heavy = [v for v, c in counts.items() if c >= 2]
+            if heavy:
+                sub_cuts = [float(v) for v in (qrow["tq"] or [])]
+
+    splits = _splits(cuts, heavy)
     if len(splits) > 2:
         b = Bucketizer(splits=splits, inputCol="_ord", outputCol="_bd", handleInvalid="keep")
         keyed = b.transform(df.withColumn("_ord", F.col(order_col).cast("double"))).drop("_ord")
@@ -118,6 +110,13 @@ def running_totals(
     keyed = keyed.withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
 
     keys = group_cols + ["_b", "_sb"]
+    order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
+    if tiebreak:
+        order.append(F.col(tiebreak).asc())
+    if len(splits) <= 2:
+        # One bucket per group: no offsets to add.
+        upto = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return keyed.withColumns({k: F.sum(v).over(upto) for k, v in sums.items()}).drop("_b", "_sb")
     totals = keyed.groupBy(*keys).agg(*[F.sum(v).alias(k) for k, v in sums.items()])
     bucket_order = [F.col("_b").desc() if descending else F.col("_b").asc(), F.col("_sb").asc()]
     before = Window.partitionBy(*group_cols).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
@@ -134,9 +133,6 @@ def running_totals(
         cond = c if cond is None else cond & c
     joined = keyed.join(offsets, cond, "inner").drop(*[f"_k{i}" for i in range(len(keys))])
 
-    order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
-    if tiebreak:
-        order.append(F.col(tiebreak).asc())
     upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumns({k: F.sum(v).over(upto) + F.col(f"_o_{k}") for k, v in sums.items()})
     return out.drop("_b", "_sb", *[f"_o_{k}" for k in sum_names])
