@@ -15,7 +15,7 @@ from payrisk.operators import metrics as M
 from payrisk.operators.ranking import exact_quantiles, rank_rows
 from payrisk.operators.scores import current_scores, labelled_scores, latest_scores
 from payrisk.schema import DEFAULT_MODEL_VERSION, REVIEW_RATES
-from payrisk.tables import read_table, run_dir
+from payrisk.tables import materialize, read_table, run_dir
 
 V = DEFAULT_MODEL_VERSION
 
@@ -100,8 +100,9 @@ def summary_by_model(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- curves and ranking quality
 
 def _s(spark, root, version=V):
+    """Labelled current scores, stored once because every metric reads them several times."""
     payments, score_log = _tables(spark, root, "payments", "score_log")
-    return labelled_scores(score_log, payments, version)
+    return materialize(labelled_scores(score_log, payments, version))
 
 
 def roc_curve(spark: SparkSession, root: str, version: str = V) -> DataFrame:
@@ -233,7 +234,7 @@ def _dated(spark, root, version=V, labelled=False):
     g = current_scores(score_log, payments, version, "inner").where(F.col("step").isNotNull())
     if labelled:
         g = g.where(F.col("y").isNotNull())
-    return g.withColumn("day", day_of_step("step"))
+    return materialize(g.withColumn("day", day_of_step("step")))
 
 
 def score_drift_psi(spark: SparkSession, root: str, version: str = V, reference_days: int = 7) -> DataFrame:

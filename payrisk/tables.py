@@ -40,3 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under :func:`shared_dir`."""
     return f"{shared_dir(spark)}/payrisk-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several later jobs read, so the work that made
+    them runs once and a lost executor re-reads the stored copy instead of redoing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
