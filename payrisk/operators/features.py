@@ -104,6 +104,21 @@ def velocity(
     every time value.  Sums are exact in units of ``10**-money_scale``, so they do not
     depend on partitioning.
     """
+    return join_velocity(df, velocity_table(df, key, specs, time_col, amount_col, money_scale), key, time_col)
+
+
+def velocity_table(
+    df: DataFrame,
+    key: str,
+    specs: list[tuple[str, str, int]],
+    time_col: str = "step",
+    amount_col: str = "amount",
+    money_scale: int = 2,
+) -> DataFrame:
+    """One row per (account, time) with the windowed aggregates of :func:`velocity`.
+
+    Keys are returned as ``_vk`` and ``_vt`` for :func:`join_velocity`.
+    """
     unit = float(10 ** money_scale)
     per_time = df.groupBy(key, time_col).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -123,11 +138,14 @@ def velocity(
         else:
             raise ValueError(f"unknown velocity aggregate {agg!r}")
     names = [s[0] for s in specs]
-    per_time = per_time.withColumns(windowed).select(
-        F.col(key).alias("_vk"), F.col(time_col).alias("_vt"), *names
-    )
+    return per_time.withColumns(windowed).select(
+        F.col(key).alias("_vk"), F.col(time_col).alias("_vt"), *names)
+
+
+def join_velocity(df: DataFrame, table: DataFrame, key: str, time_col: str = "step") -> DataFrame:
+    """Attach a :func:`velocity_table` to rows on NULL-safe (account, time) keys."""
     cond = F.col(key).eqNullSafe(F.col("_vk")) & F.col(time_col).eqNullSafe(F.col("_vt"))
-    return df.join(per_time, cond, "left").drop("_vk", "_vt")
+    return df.join(table, cond, "left").drop("_vk", "_vt")
 
 
 def velocity_origin(df: DataFrame, specs: list | None = None) -> DataFrame:
@@ -152,7 +170,10 @@ def feature_table(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     needed = set(keep) | {"step", "type", "amount", "nameOrig", "nameDest", "oldbalanceOrg",
                           "newbalanceOrig", "oldbalanceDest", "newbalanceDest"} | set(label)
     base = df.select(*[c for c in df.columns if c in needed])
-    out = base.transform(row_features).transform(velocity_origin).transform(velocity_destination)
+    # Both per-hour tables come from the base rows, so neither waits on the other's join.
+    orig = velocity_table(base, "nameOrig", ORIG_VELOCITY_SPECS)
+    dest = velocity_table(base, "nameDest", DEST_VELOCITY_SPECS)
+    out = join_velocity(join_velocity(base.transform(row_features), orig, "nameOrig"), dest, "nameDest")
     return out.select(*keep, *FEATURES, *label)
 
 
@@ -165,7 +186,9 @@ __all__ = [
     "row_features",
     "silver_columns",
     "type_columns",
+    "join_velocity",
     "velocity",
     "velocity_destination",
+    "velocity_table",
     "velocity_origin",
 ]
