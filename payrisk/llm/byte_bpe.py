@@ -41,7 +41,7 @@ LATIN_SPLIT = re.compile(
 #: Byte b is written as the character FIRST_CHAR + b, which no normaliser touches.
 FIRST_CHAR = 0x100
 #: Words remembered by one Python worker; the memory is emptied when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Characters of text whose new words go to the model in one call.
 CALL_CHARS = 500_000
 
@@ -111,14 +111,13 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     )
 
 
-class Codec:
-    """Encodes text to little-endian 32-bit ids and back; one per Python worker."""
+class Encoder:
+    """Encodes texts to little-endian 32-bit ids; one per Python worker."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
         self.ids = sorted(ranks.values())
         self.whole = {piece: packed([rank]) for piece, rank in ranks.items()}
-        self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.chars = [chr(FIRST_CHAR + b) for b in range(256)]
         self.known: dict[str, bytes] = {}
 
@@ -154,13 +153,21 @@ class Codec:
                 some, chars = [], 0
         return out + self._encode_some(some)
 
+
+class Decoder:
+    """The inverse mapping from ids to bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.pieces = {rank: piece for piece, rank in ranks.items()}
+
     def decode(self, tokens: bytes) -> bytes:
         return b"".join(map(self.pieces.__getitem__, unpacked(tokens)))
 
 
 @lru_cache(maxsize=2)
-def _codec(shared) -> Codec:
-    return Codec(shared.value)
+def _once(kind: type, shared):
+    """One encoder or decoder of a vocabulary per Python worker."""
+    return kind(shared.value)
 
 
 class Tokenizer:
@@ -175,13 +182,13 @@ class Tokenizer:
 
         @F.pandas_udf("binary")
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _codec(shared)
+            codec = _once(Encoder, shared)
             for batch in texts:
                 yield pd.Series(codec.encode(batch), dtype=object)
 
         @F.pandas_udf("binary")
         def decode(tokens: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _codec(shared)
+            codec = _once(Decoder, shared)
             for batch in tokens:
                 yield pd.Series([codec.decode(t or b"") for t in batch], dtype=object)
 

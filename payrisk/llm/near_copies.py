@@ -9,7 +9,6 @@ is verified exactly, on all n-grams, inside one task and without listing pairs.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.llm.hashing import MIX, mixed, word_hashes
 from payrisk.tables import materialize, read_table
 
 NGRAM_WORDS = 5
@@ -25,7 +25,6 @@ RECALL = 0.9999
 TREES, DEPTH = 12, 6
 #: Members of one bucket that are compared at a time; larger buckets are cut into such blocks.
 BLOCK = 512
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -36,20 +35,6 @@ def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: i
     return length
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A 64-bit finaliser: every input bit changes about half of the result's bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """64-bit hashes of words.  ``known`` remembers those seen, for words repeat."""
-    for w in set(words).difference(known):
-        known[w] = int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little")
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
 def ngrams(words: list[bytes], known: dict[bytes, int], n: int = NGRAM_WORDS) -> np.ndarray:
     """The sorted set of hashed n-grams.  A shorter text is one n-gram; no words, none."""
     if not words:
@@ -58,13 +43,13 @@ def ngrams(words: list[bytes], known: dict[bytes, int], n: int = NGRAM_WORDS) ->
     count = max(len(h) - n + 1, 1)
     out = np.zeros(count, np.uint64)
     for i in range(min(n, len(h))):
-        out = _mixed((out + h[i : i + count]) * MIX)
+        out = mixed((out + h[i : i + count]) * MIX)
     return np.unique(out)
 
 
 def signature(grams: np.ndarray, trees: int, depth: int) -> np.ndarray:
     """Minimum hashes of an n-gram set: ``depth`` of them for each tree."""
-    seeds = _mixed(np.arange(1, trees * depth + 1, dtype=np.uint64) * MIX)
+    seeds = mixed(np.arange(1, trees * depth + 1, dtype=np.uint64) * MIX)
     return np.array([((grams ^ s) * (s | np.uint64(1))).min() for s in seeds]).reshape(trees, depth)
 
 
@@ -86,7 +71,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(grams):
                 # Each prefix's hashes are chained, so equal keys mean equal prefixes.
                 for level in signature(grams, TREES, length).T:
-                    keys = _mixed((keys ^ level) * MIX)
+                    keys = mixed((keys ^ level) * MIX)
             rows.append(keys.view(np.int64).tolist() if len(grams) else None)
         columns = [batch["doc_id"], batch["same"], pa.array(rows, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "same", "prefixes"])
