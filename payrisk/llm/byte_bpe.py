@@ -18,11 +18,12 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from payrisk.tables import read_table
 
@@ -44,6 +45,8 @@ FIRST_CHAR = 0x100
 REMEMBERED = 250_000
 #: Characters of text whose new words go to the model in one call.
 CALL_CHARS = 500_000
+#: Rows that a worker holds in encoded form at a time.
+ROWS = 1_000
 
 
 def split_words(text: str) -> list[str]:
@@ -170,53 +173,38 @@ def _once(kind: type, shared):
     return kind(shared.value)
 
 
-class Tokenizer:
-    """Column functions for one vocabulary.
+def encode_documents(documents: DataFrame, rank_file: str, tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
+    """Add each text's token ids as packed little-endian unsigned 32-bit integers, the layout
+    of training shards, and, if ``decoded`` names a column, the bytes that they decode to.
 
-    The vocabulary is read once where the job is planned and broadcast; its size is that
-    of the rank file and does not depend on the data.
+    Every row keeps its columns; an existing column of either new name is replaced.  Null and
+    empty texts get empty values, and repeated rows are encoded alike.  The vocabulary is read
+    once where the job is planned and broadcast; its size does not depend on the data.
     """
-
-    def __init__(self, spark: SparkSession, rank_file: str):
-        shared = spark.sparkContext.broadcast(read_ranks(rank_file))
-
-        @F.pandas_udf("binary")
-        def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _once(Encoder, shared)
-            for batch in texts:
-                yield pd.Series(codec.encode(batch), dtype=object)
-
-        @F.pandas_udf("binary")
-        def decode(tokens: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _once(Decoder, shared)
-            for batch in tokens:
-                yield pd.Series([codec.decode(t or b"") for t in batch], dtype=object)
-
-        self._encode, self._decode = encode, decode
-
-    def encode(self, text: Column | str) -> Column:
-        """Token ids of a text as packed little-endian unsigned 32-bit integers, the layout
-        of training shards.  A null text has no tokens."""
-        return self._encode(text)
-
-    def decode(self, tokens: Column | str) -> Column:
-        """The bytes that packed token ids stand for.  Null decodes to no bytes."""
-        return self._decode(tokens)
-
-
-def encode_documents(documents: DataFrame, rank_file: str, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
-    """Add each text's packed token ids and the bytes they decode to.
-
-    Every row keeps its columns; an existing column of either new name is replaced.  Null
-    and empty texts get empty values, and repeated rows are encoded alike.
-    """
-    tokenizer = Tokenizer(documents.sparkSession, rank_file)
-    return documents.withColumn(tokens, tokenizer.encode("text")).withColumn(decoded, tokenizer.decode(tokens))
+    shared = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    new = [tokens, decoded] if decoded else [tokens]
+    kept = documents.drop(*new)
+    names = [*kept.columns, *new]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _once(Encoder, shared)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                ids = encoder.encode(part["text"].to_pylist())
+                columns = [*part.columns, pa.array(ids, pa.binary())]
+                if decoded:
+                    decoder = _once(Decoder, shared)
+                    columns.append(pa.array(map(decoder.decode, ids), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    fields = [StructField(name, BinaryType()) for name in new]
+    return kept.mapInArrow(encode, StructType([*kept.schema.fields, *fields]))
 
 
 def token_digests(documents: DataFrame, rank_file: str) -> DataFrame:
     """Per document: how many tokens it has, and digests of its ids and decoded bytes."""
-    return encode_documents(documents.select("doc_id", "text"), rank_file).select(
+    return encode_documents(documents.select("doc_id", "text"), rank_file, decoded="decoded").select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
