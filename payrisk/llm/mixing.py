@@ -22,6 +22,8 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MOST_PASSES = 3
 #: Budgets up to this many words are filled by the dynamic program.
 EXACT_WORDS = 1 << 17
+#: Documents of each length left out of the proportional share, for the dynamic program to use.
+SPARE = 2
 #: Slices of the hash order by which documents of one source and length are chosen.
 SLICES = 4096
 
@@ -37,7 +39,7 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, exact_words:
     total = int((sizes * counts).sum())
     if total <= budget:
         return counts
-    taken = np.floor(counts * (budget / total) * 0.999).astype(np.int64)
+    taken = np.maximum(np.floor(counts * (budget / total)).astype(np.int64) - SPARE, 0)
     left = budget - int((sizes * taken).sum())
     order = np.argsort(-sizes, kind="stable")
     for i in order:

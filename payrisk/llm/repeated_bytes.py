@@ -10,7 +10,6 @@ the suffixes that meet decide, with the bytes before them, which strings repeat.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import groupby
 
 import numpy as np
@@ -26,6 +25,10 @@ from payrisk.tables import read_table
 LENGTH, GRAM = 50, 16
 #: Anchors that one string may have, which is also the most strings that share an anchor.
 PLACES = LENGTH - GRAM + 1
+#: Suffixes take more room than hashes, so their buckets are smaller by this many halvings.
+SUFFIX_BITS = 3
+#: Bytes of text in one chunk, on average; its anchors and suffixes take about 30 times that.
+CHUNK_BYTES = 5_000_000
 #: Bytes hashed at a time, so that the arrays stay in the processor's cache.
 PIECE = 1 << 18
 BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * MIX)
@@ -56,13 +59,16 @@ def _anchors_of(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     place, at = place[inside], at[inside]
     first = np.flatnonzero(np.diff(place, prepend=-1))
     last = np.append(first[1:], len(place)) - 1
-    return (place[first], at[first], at[last], hashes[place[first]]) if len(place) else (place, at, at, hashes[:0])
+    # Least hashes are small; mixing spreads them evenly over the buckets.
+    return (place[first], at[first], at[last], mixed(hashes[place[first]])) if len(place) else (place, at, at, hashes[:0])
 
 
 class Anchors:
     """The anchors of a chunk's documents, sorted by hash."""
 
     def __init__(self, rows: pa.Table):
+        # The order of rows decides where pieces are cut, so it must be the same each time.
+        self.rows = rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = [t.as_buffer().to_pybytes() for t in rows["text"]]
         self.raw = b"".join(texts)
         self.ends = np.cumsum([len(t) for t in texts])
@@ -103,16 +109,20 @@ class Suffixes:
     """
 
     def __init__(self, anchors: Anchors, answers: np.ndarray, bits: int):
-        self.at = anchors.shared(answers)
-        raw, members = anchors.raw, defaultdict(list)
-        places = (anchors.place[self.at], anchors.first[self.at], anchors.last[self.at] + LENGTH)
-        buckets = (anchors.hashes[self.at] >> np.uint64(64 - bits)).tolist()
-        for i, (place, first, end, bucket) in enumerate(zip(*(p.tolist() for p in places), buckets, strict=True)):
-            members[bucket, raw[place:end], raw[first:place]].append(i)
-        self.keys = sorted(members)
-        self.members = [members[k] for k in self.keys]
-        doc = anchors.doc[self.at].tolist()
-        self.docs = [min(doc[i] for i in m) for m in self.members]
+        self.at = at = anchors.shared(answers)
+        raw, numbers = anchors.raw, {}
+        cuts = zip(
+            (anchors.hashes[at] >> np.uint64(64 - bits)).tolist(), anchors.first[at].tolist(), anchors.place[at].tolist(),
+            (anchors.last[at] + LENGTH).tolist(), strict=True,
+        )
+        number = [numbers.setdefault((bucket, raw[place:end], raw[first:place]), len(numbers)) for bucket, first, place, end in cuts]
+        self.keys = sorted(numbers)
+        rank = np.zeros(len(numbers), np.int64)
+        rank[[numbers[k] for k in self.keys]] = np.arange(len(numbers))
+        #: For each shared anchor, which of the keys it has.
+        self.key_of = rank[np.array(number, np.int64)]
+        self.docs = np.full(len(numbers), np.iinfo(np.int64).max)
+        np.minimum.at(self.docs, self.key_of, anchors.doc[at])
 
 
 def _merge(runs: pa.Table) -> pa.Table:
@@ -132,19 +142,25 @@ def _merge(runs: pa.Table) -> pa.Table:
         for run, i in group:
             around = suffixes[run][i], before[run][i]
             least[around] = min(least.get(around, docs[run][i]), docs[run][i])
-        if len(group) < 2:
+        if len(least) == 1:
+            (suffix, prior), first = next(iter(least.items()))
+            strings = len(prior) + len(suffix) - LENGTH + 1
+            every = (1 << strings) - 1 << len(prior) - strings + 1
+            for run, i in group:
+                if docs[run][i] > first:
+                    masks[run][i] = every
             return
         holder: dict[bytes, int] = {}
-        strings = {}
+        around_anchor = {}
         for (suffix, prior), doc in least.items():
             text, size = prior + suffix, len(prior)
-            strings[suffix, prior] = own = [(size - s, text[s : s + LENGTH]) for s in range(len(text) - LENGTH + 1)]
+            around_anchor[suffix, prior] = own = [(size - s, text[s : s + LENGTH]) for s in range(len(text) - LENGTH + 1)]
             for _, string in own:
                 if holder.get(string, doc) >= doc:
                     holder[string] = doc
         for run, i in group:
             doc, mask = docs[run][i], 0
-            for offset, string in strings[suffixes[run][i], before[run][i]]:
+            for offset, string in around_anchor[suffixes[run][i], before[run][i]]:
                 if holder[string] < doc:
                     mask |= 1 << offset
             masks[run][i] = mask
@@ -169,16 +185,17 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     id; strings are judged on the input and never cross documents.  Null and short texts lose
     nothing, and rows that share an id do not count against each other.
     """
-    placed, total = in_chunks(documents)
+    placed, total = in_chunks(documents, CHUNK_BYTES)
     bits = bucket_bits(total // (PLACES // 2))
+    suffix_bits = bits + SUFFIX_BITS
 
     def send(rows: pa.Table) -> pa.Table:
         return send_runs(rows["chunk"][0].as_py(), Anchors(rows).distinct()[0], bits)
 
     def send_suffixes(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        found = Suffixes(Anchors(rows), read_answers(answers), bits)
+        found = Suffixes(Anchors(rows), read_answers(answers), suffix_bits)
         chunk, out = rows["chunk"][0].as_py(), []
-        for bucket, part in groupby(zip(found.keys, found.docs, strict=True), key=lambda k: k[0][0]):
+        for bucket, part in groupby(zip(found.keys, found.docs.tolist(), strict=True), key=lambda k: k[0][0]):
             keys, docs = zip(*part, strict=True)
             prior = [k[2] for k in keys]
             out.append((bucket, chunk, np.array(docs, "<i8").tobytes(), *front_code([k[1] for k in keys]), bytes(map(len, prior)), b"".join(prior)))
@@ -189,22 +206,19 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     def cut(rows: pa.Table, both: pa.Table) -> pa.Table:
         anchors = Anchors(rows)
         is_hash = both["kind"].to_numpy() == 0
-        found = Suffixes(anchors, read_answers(both.filter(pa.array(is_hash))), bits)
+        found = Suffixes(anchors, read_answers(both.filter(pa.array(is_hash))), suffix_bits)
         masks = both.filter(pa.array(~is_hash)).sort_by("bucket")
-        held = np.frombuffer(b"".join(masks["run"].to_pylist()), "<u8").tolist()
-        change = np.zeros(len(anchors.raw) + 1, np.int64)
-        first, last, place, doc = (c[found.at].tolist() for c in (anchors.first, anchors.last, anchors.place, anchors.doc))
-        for members, least, mask in zip(found.members, found.docs, held, strict=True):
-            for i in members:
-                if doc[i] > least:
-                    change[first[i]] += 1
-                    change[last[i] + LENGTH] -= 1
-                elif mask:
-                    for start in range(first[i], last[i] + 1):
-                        if mask >> (place[i] - start) & 1:
-                            change[start] += 1
-                            change[start + LENGTH] -= 1
-        gone = change.cumsum()[:-1] > 0
+        held = np.frombuffer(b"".join(masks["run"].to_pylist()), "<u8")[found.key_of]
+        held = np.where(anchors.doc[found.at] > found.docs[found.key_of], np.uint64(2**64 - 1), held)
+        place, first, last = (c[found.at] for c in (anchors.place, anchors.first, anchors.last))
+        repeated = np.zeros(len(anchors.raw) + LENGTH, np.int32)
+        for offset in range(PLACES):
+            start = place - offset
+            hit = (held >> np.uint64(offset) & np.uint64(1)).astype(bool) & (first <= start) & (start <= last)
+            repeated[start[hit] + LENGTH - 1] = 1
+        # A byte goes if any of the LENGTH strings that cover it repeats.
+        sums = np.append(np.zeros(1, np.int32), repeated.cumsum(dtype=np.int32))
+        gone = sums[LENGTH : LENGTH + len(anchors.raw)] - sums[: len(anchors.raw)] > 0
         spans, kept, start = [], [], 0
         for end in anchors.ends.tolist():
             edges = np.flatnonzero(np.diff(gone[start:end], prepend=False, append=False)).reshape(-1, 2).tolist()
@@ -214,7 +228,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
             start = end
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         return pa.table({
-            "doc_id": rows["doc_id"], "n_bytes": pa.array(np.diff(anchors.ends, prepend=0), pa.int64()),
+            "doc_id": anchors.rows["doc_id"], "n_bytes": pa.array(np.diff(anchors.ends, prepend=0), pa.int64()),
             "removed": pa.array(spans, pa.list_(span)), "kept": pa.array(kept, pa.binary()),
         })
 
