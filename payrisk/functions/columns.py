@@ -75,12 +75,35 @@ def step_end(step_col: str = "step") -> Column:
     )
 
 
+def start_of_hour(col: str) -> Column:
+    """The hour of a timestamp without time zone, whatever the session's time zone is."""
+    at = F.col(col)
+    return at - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(at), F.extract(F.lit("SECOND"), at))
+
+
+def exact_units(amount: Column, scale: int = 2) -> Column:
+    """An amount in whole smallest units, or NULL where it is NaN, infinite or beyond 2^52."""
+    units = F.round(amount * F.lit(float(10 ** scale)))
+    return F.when(F.abs(units) < float(2 ** 52), units.cast("long"))
+
+
+def other_amount(amount: Column, scale: int = 2) -> Column:
+    """The amounts that :func:`exact_units` leaves out; they are summed as doubles."""
+    return F.when(amount.isNotNull() & exact_units(amount, scale).isNull(), amount)
+
+
+def units_to_money(units: Column, other: Column, scale: int = 2) -> Column:
+    """A sum of money from its exact part in units and the sum of other amounts."""
+    exact = units / F.lit(float(10 ** scale))
+    return F.when(other.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + other)
+
+
 def money_sum(col: str | Column, scale: int = 2) -> Column:
     """Exact sum of money amounts held as doubles with ``scale`` decimal places.
 
     Amounts are summed as integers of the smallest unit, so the result is the correctly
-    rounded exact sum and does not depend on partitioning or summation order.
+    rounded exact sum and does not depend on partitioning or summation order.  NaN and
+    infinite amounts give a NaN or infinite sum.
     """
     c = F.col(col) if isinstance(col, str) else col
-    unit = 10 ** scale
-    return F.sum(F.round(c * F.lit(float(unit))).cast("long")) / F.lit(float(unit))
+    return units_to_money(F.sum(exact_units(c, scale)), F.sum(other_amount(c, scale)), scale)

@@ -119,10 +119,10 @@ def velocity_table(
 
     Keys are returned as ``_vk`` and ``_vt`` for :func:`join_velocity`.
     """
-    unit = float(10 ** money_scale)
     per_time = df.groupBy(key, time_col).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.round(F.col(amount_col) * F.lit(unit)).cast("long")).alias("_units"),
+        F.sum(C.exact_units(F.col(amount_col), money_scale)).alias("_units"),
+        F.sum(C.other_amount(F.col(amount_col), money_scale)).alias("_other"),
         F.max(amount_col).alias("_max"),
     )
     ordered = Window.partitionBy(key).orderBy(time_col)
@@ -132,7 +132,7 @@ def velocity_table(
         if agg == "count":
             windowed[name] = F.sum("_n").over(w).cast("long")
         elif agg == "sum":
-            windowed[name] = (F.sum("_units").over(w) / F.lit(unit)).cast("double")
+            windowed[name] = C.units_to_money(F.sum("_units").over(w), F.sum("_other").over(w), money_scale)
         elif agg == "max":
             windowed[name] = F.max("_max").over(w)
         else:

@@ -55,17 +55,17 @@ class LayerPaths:
         return f"{self.root}/report"
 
 
-def build_silver(spark: SparkSession, paths: LayerPaths, silver_files: int = 2) -> DataFrame:
+def build_silver(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     """Bronze (read from storage) plus the silver columns, replacing any previous silver."""
     bronze = L.read_layer(spark, paths.bronze)
-    L.write_layer(bronze.transform(FT.silver_columns), paths.silver, "overwrite", silver_files)
+    L.write_layer(bronze.transform(FT.silver_columns), paths.silver, "overwrite")
     return L.read_layer(spark, paths.silver)
 
 
 def job_layers(spark: SparkSession, lines: DataFrame, paths: LayerPaths) -> DataFrame:
     """Dropped CSV lines to a bronze layer of typed rows, then to a compacted silver layer."""
     bronze = parse_lines(lines).select(*[n for n, _ in CSV_COLUMNS])
-    L.write_layer(bronze, paths.bronze, "overwrite", max_files=None)
+    L.write_layer(bronze, paths.bronze, "overwrite")
     return build_silver(spark, paths)
 
 
@@ -101,7 +101,7 @@ def job_train(spark: SparkSession, payments: DataFrame, paths: LayerPaths, valid
               params: TR.TreeParams = TR.TreeParams()) -> DataFrame:
     """Payments as bronze, then silver, features, a time-ordered fit; saves the model and
     returns the eleven quality metrics."""
-    L.write_layer(payments, paths.bronze, "overwrite", max_files=None)
+    L.write_layer(payments, paths.bronze, "overwrite")
     silver = build_silver(spark, paths)
     feats = _labelled_features(spark, silver)
     model, split, _ = train_on_features(feats, valid_frac, params)

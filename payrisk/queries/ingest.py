@@ -35,7 +35,7 @@ lines AS (
 hdr AS (SELECT file_name, text AS header FROM lines WHERE line_no = 1),
 cl AS (
   SELECT l.*, h.header,
-         list_transform(regexp_extract_all(l.text, '(?:^|,)("[^"]*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || l.text, ',((?:"[^"]*"|[^,"]+|")*)', 1),
                         lambda c: replace(c, '"', '')) AS cells
   FROM lines l LEFT JOIN hdr h USING (file_name))
 """

@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from payrisk.schema import CSV_COLUMNS, CSV_HEADER, CSV_SCHEMA
 
-# A cell: an optionally quoted run of characters, after the start of the line or a comma.
-CELL_PATTERN = r'(?:^|,)("[^"]*"|[^,]*)'
+# A cell: what follows a comma, up to the next comma outside quotes.  The text gets a comma in
+# front, so that the first cell has one too; a quote that is never closed is a plain character.
+CELL_PATTERN = r',((?:"[^"]*"|[^,"]++|")*+)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Files with at most this many header lines have their headers broadcast to the line join.
-BROADCAST_FILES = 200_000
-
 
 def clean_text(line: Column) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
@@ -31,7 +29,7 @@ def clean_text(line: Column) -> Column:
 
 def split_cells(text: Column) -> Column:
     """Cells split on commas outside double quotes, with the quotes removed."""
-    raw = F.regexp_extract_all(text, F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN), 1)
     return F.transform(raw, lambda c: F.regexp_replace(c, '"', ""))
 
 
@@ -56,28 +54,25 @@ def parse_cells(cells: Column) -> list[Column]:
     return out
 
 
-def with_headers(lines: DataFrame, broadcast_files: int = BROADCAST_FILES) -> DataFrame:
+def with_headers(lines: DataFrame) -> DataFrame:
     """Lines with their cleaned ``text`` and their file's cleaned first line ``header``.
 
-    The headers (one row per file) are broadcast when the number of files is at most
-    ``broadcast_files``; otherwise the join shuffles on ``file_name`` and adaptive
-    execution splits any oversized file.
+    Adaptive execution broadcasts the headers, one row per file, when they are small enough,
+    and splits an oversized file otherwise.
     """
     lines = lines.withColumn("text", clean_text(F.col("line")))
     headers = lines.where(F.col("line_no") == 1).select(F.col("file_name").alias("_f"),
                                                         F.col("text").alias("header"))
-    if headers.count() <= broadcast_files:
-        headers = F.broadcast(headers)
     return lines.join(headers, F.col("file_name") == F.col("_f"), "left").drop("_f")
 
 
-def parse_lines(lines: DataFrame, **kw) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed payment rows with ``file_name`` and ``line_no``, one per data line.
 
     Line 1 of each file is the header and is skipped whatever it says; so are blank lines
     and lines equal to the file's header.  Every other line gives exactly one row.
     """
-    h = with_headers(lines, **kw)
+    h = with_headers(lines)
     data = h.where((F.col("line_no") > 1) & (F.col("text") != "") &
                    (F.col("header").isNull() | (F.col("text") != F.col("header"))))
     cells = split_cells(F.col("text"))
@@ -105,9 +100,9 @@ def quarantine_reasons(h: DataFrame) -> DataFrame:
     return h.withColumn("reason", reason)
 
 
-def split_clean_and_quarantine(lines: DataFrame, **kw) -> tuple[DataFrame, DataFrame]:
+def split_clean_and_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean typed rows, quarantined lines with their reason) from a line table."""
-    checked = quarantine_reasons(with_headers(lines, **kw))
+    checked = quarantine_reasons(with_headers(lines))
     clean = checked.where((F.col("line_no") > 1) & (F.col("text") != "") & F.col("reason").isNull()) \
         .select("file_name", "line_no", *parse_cells(split_cells(F.col("text"))))
     quarantined = checked.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")

@@ -16,8 +16,8 @@ def _tmp():
 def test_layer_modes_and_files(spark, sf):
     df = spark.read.parquet(f"{sf}/payments.parquet")
     path = f"{_tmp()}/layer"
-    L.write_layer(df, path)
-    L.write_layer(df, path)
+    L.write_layer(df, path, max_files=2)
+    L.write_layer(df, path, max_files=2)
     assert L.read_layer(spark, path).count() == df.count()
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) <= 2
     L.write_layer(df, path, "append")
