@@ -63,9 +63,10 @@ def type_indicators(type_col: str = "type", types: list[str] | None = None) -> d
     return {f"type_{t}": flag(F.col(type_col) == F.lit(t)) for t in (types or PAYMENT_TYPES)}
 
 
-def day_of_step(step_col: str = "step") -> Column:
+def day_of_step(step: str | Column = "step") -> Column:
     """1-based calendar day of an hourly step: floor((step - 1) / 24) + 1."""
-    return (F.floor((F.col(step_col) - 1) / STEPS_PER_DAY) + 1).cast("int")
+    c = F.col(step) if isinstance(step, str) else step
+    return (F.floor((c - 1) / STEPS_PER_DAY) + 1).cast("int")
 
 
 def step_end(step_col: str = "step") -> Column:

@@ -158,12 +158,19 @@ def velocity_destination(df: DataFrame, specs: list | None = None) -> DataFrame:
     return velocity(df, "nameDest", specs or DEST_VELOCITY_SPECS)
 
 
-def feature_table(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def of_accounts(history: DataFrame, df: DataFrame, key: str) -> DataFrame:
+    """Rows of ``history`` whose account in ``key`` also stands in ``key`` of ``df``."""
+    accounts = df.select(F.col(key).alias("_account")).distinct()
+    return history.join(accounts, F.col(key).eqNullSafe(F.col("_account")), "left_semi")
+
+
+def feature_table(df: DataFrame, keep: list[str] | None = None, history: DataFrame | None = None) -> DataFrame:
     """The 29 model features then the label (when present), for every input row.
 
     ``keep`` lists extra columns (ids, account names) placed before the features.
     Features of a row depend only on rows with the same or earlier steps, so adding
-    later payments never changes them.
+    later payments never changes them.  ``history`` gives the payments, those of ``df``
+    included, from which velocity is counted; by default they are ``df``.
     """
     keep = list(keep or [])
     label = [LABEL] if LABEL in df.columns else []
@@ -171,8 +178,9 @@ def feature_table(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
                           "newbalanceOrig", "oldbalanceDest", "newbalanceDest"} | set(label)
     base = df.select(*[c for c in df.columns if c in needed])
     # Both per-hour tables come from the base rows, so neither waits on the other's join.
-    orig = velocity_table(base, "nameOrig", ORIG_VELOCITY_SPECS)
-    dest = velocity_table(base, "nameDest", DEST_VELOCITY_SPECS)
+    payers, payees = [base if history is None else of_accounts(history, base, k) for k in ("nameOrig", "nameDest")]
+    orig = velocity_table(payers, "nameOrig", ORIG_VELOCITY_SPECS)
+    dest = velocity_table(payees, "nameDest", DEST_VELOCITY_SPECS)
     out = join_velocity(join_velocity(base.transform(row_features), orig, "nameOrig"), dest, "nameDest")
     return out.select(*keep, *FEATURES, *label)
 

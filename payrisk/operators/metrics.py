@@ -198,11 +198,7 @@ def psi(expected_share, actual_share, floor: float = 0.0001):
     return (a - e) * F.log(a / e)
 
 
-def ceil_div(a: int, b: int) -> int:
-    return -(-a // b)
-
-
 __all__ = [
-    "auc_and_ap", "calibration_bins", "ceil_div", "confusion", "gains_curve", "group_totals",
+    "auc_and_ap", "calibration_bins", "confusion", "gains_curve", "group_totals",
     "pr_curve", "precision_recall_at_rates", "psi", "ranked_rows", "roc_curve", "score_table",
 ]

@@ -19,7 +19,8 @@ from payrisk.plans import training as TR
 from payrisk.plans.scoring import batch_score, load_model, save_model
 from payrisk.schema import CSV_COLUMNS, FEATURES, LABEL, REVIEW_RATES
 from payrisk.sources import layers as L
-from payrisk.sources.csv_lines import parse_lines
+from payrisk.sources.csv_lines import lines_from_files, parse_lines
+from payrisk.tables import materialize
 
 GOLD_KEYS = ["txn_id", "nameOrig", "nameDest"]
 
@@ -62,16 +63,21 @@ def build_silver(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     return L.read_layer(spark, paths.silver)
 
 
-def job_layers(spark: SparkSession, lines: DataFrame, paths: LayerPaths) -> DataFrame:
-    """Dropped CSV lines to a bronze layer of typed rows, then to a compacted silver layer."""
+def job_layers(spark: SparkSession, lines: DataFrame | str, paths: LayerPaths) -> DataFrame:
+    """Dropped CSV lines to a bronze layer of typed rows, then to a compacted silver layer.
+
+    ``lines`` is a table of numbered lines, or the path of a CSV file or a folder of them.
+    """
+    if isinstance(lines, str):
+        lines = lines_from_files(spark, lines)
     bronze = parse_lines(lines).select(*[n for n, _ in CSV_COLUMNS])
     L.write_layer(bronze, paths.bronze, "overwrite")
     return build_silver(spark, paths)
 
 
-def _labelled_features(spark: SparkSession, silver: DataFrame) -> DataFrame:
-    feats = FT.feature_table(silver, keep=["txn_id"] if "txn_id" in silver.columns else [])
-    return TR.labelled_rows(feats).checkpoint(eager=True)
+def keyed_features(silver: DataFrame) -> DataFrame:
+    """The feature table with those of the payment's id and account names that silver has."""
+    return FT.feature_table(silver, keep=[c for c in GOLD_KEYS if c in silver.columns])
 
 
 def train_on_features(feats: DataFrame, valid_frac: float = 0.1, params: TR.TreeParams = TR.TreeParams()):
@@ -94,7 +100,7 @@ def training_metrics(spark: SparkSession, model: PipelineModel, split: DataFrame
     scored = TR.fraud_probability(model, split).withColumn("y", F.col(LABEL))
     if "txn_id" not in scored.columns:
         scored = scored.withColumn("txn_id", F.monotonically_increasing_id())
-    return split_report(spark, scored.select("txn_id", "score", "y", "split"))
+    return split_report(spark, materialize(scored.select("txn_id", "score", "y", "split")))
 
 
 def job_train(spark: SparkSession, payments: DataFrame, paths: LayerPaths, valid_frac: float = 0.1,
@@ -103,25 +109,24 @@ def job_train(spark: SparkSession, payments: DataFrame, paths: LayerPaths, valid
     returns the eleven quality metrics."""
     L.write_layer(payments, paths.bronze, "overwrite")
     silver = build_silver(spark, paths)
-    feats = _labelled_features(spark, silver)
+    feats = materialize(TR.labelled_rows(keyed_features(silver)))
     model, split, _ = train_on_features(feats, valid_frac, params)
     save_model(model, paths.model)
     return training_metrics(spark, model, split)
 
 
-def score_to_gold(spark: SparkSession, silver: DataFrame, model: PipelineModel, gold_path: str) -> DataFrame:
-    """Features of every silver row scored and written as step-partitioned gold, read back
+def score_to_gold(spark: SparkSession, feats: DataFrame, model: PipelineModel, gold_path: str) -> DataFrame:
+    """A :func:`keyed_features` table scored and written as step-partitioned gold, read back
     with ids first, the 29 features, the label when present, then ``score``."""
-    keep = [c for c in GOLD_KEYS if c in silver.columns]
-    feats = FT.feature_table(silver, keep=keep)
-    scored = batch_score(model, feats, keep)
+    scored = batch_score(model, feats, [c for c in GOLD_KEYS if c in feats.columns])
     L.write_gold(scored, gold_path)
-    return L.read_gold(spark, gold_path, scored.columns)
+    return L.read_gold(spark, gold_path)
 
 
 def job_score(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     """Silver (from storage) to features to gold with the saved model."""
-    return score_to_gold(spark, L.read_layer(spark, paths.silver), load_model(paths.model), paths.gold)
+    feats = keyed_features(L.read_layer(spark, paths.silver))
+    return score_to_gold(spark, feats, load_model(paths.model), paths.gold)
 
 
 def summary_row(scores: DataFrame, threshold: DataFrame) -> DataFrame:
@@ -156,9 +161,15 @@ def job_publish(spark: SparkSession, gold: DataFrame, store: str, threshold: Dat
 
 def job_daily(spark: SparkSession, payments: DataFrame, paths: LayerPaths, threshold: float | None = None,
               params: TR.TreeParams = TR.TreeParams()) -> DataFrame:
-    """Full refresh: train on all payments, rescore all history into gold, publish."""
-    job_train(spark, payments, paths, params=params)
-    gold = job_score(spark, paths)
+    """Full refresh: train on all payments, rescore all history into gold, publish.
+
+    Training and scoring share one stored feature table.
+    """
+    L.write_layer(payments, paths.bronze, "overwrite")
+    feats = materialize(keyed_features(build_silver(spark, paths)))
+    model, _, _ = train_on_features(TR.labelled_rows(feats), params=params)
+    save_model(model, paths.model)
+    gold = score_to_gold(spark, feats, model, paths.gold)
     return job_publish(spark, gold, paths.store, threshold)
 
 

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from payrisk.plans.jobs import job_report
 from payrisk.sources import csv_lines as CL
 from payrisk.sources import layers as L
 
@@ -32,20 +33,45 @@ def test_gold_replaced_and_upsert_idempotent(spark, sf):
     L.write_gold(df.where("step > 700"), path)
     L.write_gold(early, path)
     assert L.read_gold(spark, path).where("step > 700").count() == early.where("step > 700").count()
-    L.upsert_steps(spark, path, late)
-    L.upsert_steps(spark, path, late)
+    L.upsert_steps(spark, path, late, "late")
+    L.upsert_steps(spark, path, late, "late")
     back = L.read_gold(spark, path, df.columns)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_upsert_leaves_other_steps_and_keeps_equal_rows(spark):
+    path = f"{_tmp()}/gold"
+    L.write_gold(spark.createDataFrame([(1, 5), (2, 6), (3, None)], "txn_id long, step int"), path)
+    others = {s: sorted(os.listdir(f"{path}/step={s}")) for s in ("6", "__HIVE_DEFAULT_PARTITION__")}
+    batch = spark.createDataFrame([(1, 5), (4, 7)], "txn_id long, step int")
+    for _ in range(2):
+        L.upsert_steps(spark, path, batch, "second")
+    assert others == {s: sorted(os.listdir(f"{path}/step={s}")) for s in others}
+    rows = sorted(map(tuple, L.read_gold(spark, path).collect()))
+    assert rows == [(1, 5), (1, 5), (2, 6), (3, None), (4, 7)]
+    L.upsert_steps(spark, path, spark.createDataFrame([(5, None)], "txn_id long, step int"), "third")
+    assert L.read_gold(spark, path).where("step is null").count() == 2
+
+
+def test_gold_without_rows(spark):
+    path = f"{_tmp()}/gold"
+    L.write_gold(spark.createDataFrame([], "txn_id long, step int, score double, isFraud int"), path)
+    gold = L.read_gold(spark, path)
+    assert gold.columns == ["txn_id", "step", "score", "isFraud"] and gold.count() == 0
+    report = job_report(spark, path, f"{_tmp()}/report").collect()
+    assert len(report) == 1 and report[0]["roc_auc"] is None
+
+
 def test_merge_scores_batches(spark, sf):
     log = spark.read.parquet(f"{sf}/score_log.parquet")
     path = f"{_tmp()}/scores"
     halves = log.randomSplit([0.5, 0.5], seed=3)
-    L.merge_latest_scores(spark, path, halves[0], "a")
-    L.merge_latest_scores(spark, path, halves[1], "b")
-    L.merge_latest_scores(spark, path, halves[1], "b")
-    got = spark.read.parquet(f"{path}/data")
+    L.merge_latest_scores(path, halves[0], "a")
+    # A merge that stopped halfway left some of its rows.
+    L.merge_latest_scores(path, halves[1].limit(50), "b")
+    L.merge_latest_scores(path, halves[1], "b")
+    L.merge_latest_scores(path, halves[1], "b")
+    got = L.latest_scores(spark, path)
     once = log.where("score is not null").groupBy("txn_id", "model_version").agg(
         F.max(F.struct("scored_at", "score")).alias("w"), F.count("*").alias("scorings"))
     once = once.select("txn_id", "model_version", "w.score", "w.scored_at", "scorings")
