@@ -30,7 +30,7 @@ HEX_RUN = re.compile("[0-9a-f]{24}[0-9a-f]*")
 #: Words that announce a credential, with what may stand between them and the value.
 CONTEXT = re.compile(
     r"""(?:passphrase|passcode|pwd|credentials?|private[_ -]?key|access[_ -]?key|client[_ -]?key|auth(?:orization)?|bearer|login|pin)"""
-    r"""(?:["']?\x20*(?:[:=]|\x20is\x20)\x20*|\x20+(?==))["'=]*([^\s"'<>|,;]{6,256})""",
+    r"""(?:["']?\x20*(?:[:=]|\x20is\x20)\x20*|\x20+(?==))["'=]*([^\s"'<>|,;]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 #: Guesses, as a power of ten, from which a value counts as a secret.
