@@ -14,7 +14,7 @@ def first_delivery(df: DataFrame, key: str = "txn_id", time_col: str = "ingested
     """One row per ``key``: the earliest-landed row, with ``copies`` = rows sharing the key.
 
     Ties on the landing time go to the row that is smallest by the remaining columns in
-    order, NULLs first.  This is one hash-partitioned aggregation on the key with
+    order, NULLs first.  This is one aggregation on the key with
     map-side combining, so repeated deliveries never move more than one row per key and
     partition across the network.
     """

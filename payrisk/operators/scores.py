@@ -4,7 +4,7 @@ The score log holds every scoring ever written, including rescorings, exact copi
 NULL scores.  A payment's *current* score for a version is its latest non-NULL score
 (latest ``scored_at``; on equal times the larger score).  Labels and payment attributes
 come from the payments table, which may hold repeated deliveries of one payment, so they
-are first reduced to one row per ``txn_id``.  Both reductions are hash aggregations on
+are first reduced to one row per ``txn_id``.  Both reductions are grouped by
 ``txn_id`` with map-side combining, and the join between them reuses that partitioning.
 """
 
