@@ -1,13 +1,16 @@
 """Mix sources to target weights by fitting each source's word budget exactly.
 
 Documents are counted by source and exact length.  Each source's budget first takes whole
-passes over the source; what remains is a subset-sum problem over lengths with a known
-number of documents each, which a bounded-knapsack dynamic program solves.  The answer says
-how many documents of each length join the last pass, and a seeded hash picks them.
+passes over the source.  Most of what remains goes to a systematic sample across all lengths,
+so long and short documents have the same chance.  The small rest is a subset-sum problem over
+lengths with a known number of documents each, which a bounded-knapsack dynamic program solves.
+The answer says how many documents of each length join the last pass, and a seeded hash picks them.
 """
 
 from __future__ import annotations
 
+from random import Random
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,51 +25,74 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MOST_PASSES = 3
 #: Budgets up to this many words are filled by the dynamic program.
 EXACT_WORDS = 1 << 17
-#: Documents of each length left out of the proportional share, for the dynamic program to use.
-SPARE = 2
+#: Longest documents' worth of words that the sample leaves to the dynamic program at most.
+MOST_KEPT_BACK = 4
 #: Slices of the hash order by which documents of one source and length are chosen.
 SLICES = 4096
 
 
-def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, exact_words: int = EXACT_WORDS) -> np.ndarray:
+def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: str = "", kept_back: int = 1) -> np.ndarray:
     """How many documents of each size to take so that their sizes sum as near below ``budget`` as can be.
 
-    A proportional share of every length comes first, so the choice looks like the source.
-    Longer lengths then use up what is left down to ``exact_words``, and the dynamic program
-    closes the rest: bit w of a Python integer says whether w words can be reached.
+    What is chosen is what to take or, if that is less, what to leave out.  A systematic sample
+    comes first: in order of size, every k-th document from a start that ``seed`` decides.  Its
+    sum is off by less than the longest document, so that much is kept back for ``close_gap``,
+    which tries the lengths in seeded order.  If a gap stays, more is kept back.
     """
     sizes, counts = sizes.astype(np.int64), counts.astype(np.int64)
     total = int((sizes * counts).sum())
     if total <= budget:
         return counts
-    taken = np.maximum(np.floor(counts * (budget / total)).astype(np.int64) - SPARE, 0)
-    left = budget - int((sizes * taken).sum())
-    order = np.argsort(-sizes, kind="stable")
+    leave = budget > total // 2
+    goal = total - budget if leave else budget
+    chance = Random(seed)
+    rising = np.argsort(sizes, kind="stable")
+    share = max(goal - kept_back * int(sizes.max()), 0) / total
+    chosen = np.zeros_like(counts)
+    chosen[rising] = np.diff(np.floor(counts[rising].cumsum() * share + chance.random()).astype(np.int64), prepend=0)
+    goal -= int((sizes * chosen).sum())
+    order = rising.tolist()
+    chance.shuffle(order)
     for i in order:
-        if left <= exact_words // 2:
+        if goal <= EXACT_WORDS // 2:
             break
-        more = min(int(counts[i] - taken[i]), (left - exact_words // 2) // max(int(sizes[i]), 1))
-        taken[i] += more
-        left -= more * int(sizes[i])
-    window = min(left, exact_words)
-    mask = (1 << (window + 1)) - 1
-    reach, steps = 1, []
-    for i in order:
-        size, free = int(sizes[i]), int(counts[i] - taken[i])
+        more = min(int(counts[i] - chosen[i]), (goal - EXACT_WORDS // 2) // max(int(sizes[i]), 1))
+        chosen[i] += more
+        goal -= more * int(sizes[i])
+    chosen[order] += close_gap(sizes[order], (counts - chosen)[order], goal, leave)
+    taken = counts - chosen if leave else chosen
+    if share and kept_back < MOST_KEPT_BACK and int((sizes * taken).sum()) < budget:
+        return fill_budget(sizes, counts, budget, seed, MOST_KEPT_BACK)
+    return taken
+
+
+def close_gap(sizes: np.ndarray, free: np.ndarray, goal: int, over: bool) -> np.ndarray:
+    """How many of the ``free`` documents of each size sum nearest to ``goal``: below it, or above if ``over``.
+
+    ``last[w]`` is the step that first reached a sum of w words, so going back from the best sum
+    through these steps finds its documents.  Sums up to one document above the goal suffice.
+    """
+    window = goal + int(sizes.max()) * over
+    reached, last = np.zeros(window + 1, bool), np.zeros(window + 1, np.int32)
+    reached[0] = True
+    steps = []
+    for i, (size, left) in enumerate(zip(sizes.tolist(), free.tolist(), strict=True)):
         part = 1
-        while 0 < size <= window and free > 0 and not reach >> window & 1:
-            part = min(part, free, window // size)
-            if part == 0:
+        while 0 < size <= window and left > 0 and not reached[goal]:
+            part = min(part, left, window // size)
+            new = np.flatnonzero(reached[: -size * part] & ~reached[size * part :]) + size * part
+            if not len(new):
                 break
-            steps.append((i, part, reach))
-            reach |= reach << size * part & mask
-            free -= part
+            reached[new], last[new] = True, len(steps)
+            steps.append((i, part))
+            left -= part
             part *= 2
-    at = reach.bit_length() - 1
-    for i, part, before in reversed(steps):
-        if not before >> at & 1:
-            taken[i] += part
-            at -= part * int(sizes[i])
+    at = goal + int(reached[goal:].argmax()) if over else goal - int(reached[goal::-1].argmax())
+    taken = np.zeros_like(free)
+    while at:
+        i, part = steps[last[at]]
+        taken[i] += part
+        at -= part * int(sizes[i])
     return taken
 
 
@@ -95,11 +121,12 @@ def targets(sources: DataFrame) -> DataFrame:
     )
 
 
-def plan_source(lengths: pd.DataFrame) -> pd.DataFrame:
+def plan_source(lengths: pd.DataFrame, seed: int) -> pd.DataFrame:
     """For one source's histogram of lengths: whole passes, and how many join one pass more."""
     size, target = int(lengths["source_size"].iloc[0]), float(lengths["target"].iloc[0])
     passes = int(target // size) if size else 1
-    extra = fill_budget(lengths["size"].to_numpy(), lengths["n"].to_numpy(), round(target - passes * size))
+    own_seed = f"{seed}|{lengths['source'].iloc[0]}"
+    extra = fill_budget(lengths["size"].to_numpy(), lengths["n"].to_numpy(), round(target - passes * size), own_seed)
     return lengths.assign(passes=passes, extra=extra if size else 0)
 
 
@@ -119,7 +146,7 @@ def mix(documents: DataFrame, seed: int = 42) -> DataFrame:
     schema = "source string, size long, n long, source_size long, target double, passes int, extra long"
     plans = (
         _join(by_length, goal, ["source"]).select("source", "size", "n", "source_size", "target")
-        .groupBy("source").applyInPandas(plan_source, schema)
+        .groupBy("source").applyInPandas(lambda lengths: plan_source(lengths, seed), schema)
     )
     # A group of equal lengths is chosen slice by slice: whole slices first, then part of one.
     cells = sized.groupBy("source", "size", "slice").agg(F.count("*").alias("in_slice"))
