@@ -23,8 +23,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
 #: A source gives at most this many times its own size.
 MOST_PASSES = 3
-#: Budgets up to this many words are filled by the dynamic program.
-EXACT_WORDS = 1 << 17
 #: Longest documents' worth of words that the sample leaves to the dynamic program at most.
 MOST_KEPT_BACK = 4
 #: Slices of the hash order by which documents of one source and length are chosen.
@@ -53,12 +51,6 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: str =
     goal -= int((sizes * chosen).sum())
     order = rising.tolist()
     chance.shuffle(order)
-    for i in order:
-        if goal <= EXACT_WORDS // 2:
-            break
-        more = min(int(counts[i] - chosen[i]), (goal - EXACT_WORDS // 2) // max(int(sizes[i]), 1))
-        chosen[i] += more
-        goal -= more * int(sizes[i])
     chosen[order] += close_gap(sizes[order], (counts - chosen)[order], goal, leave)
     taken = counts - chosen if leave else chosen
     if share and kept_back < MOST_KEPT_BACK and int((sizes * taken).sum()) < budget:
