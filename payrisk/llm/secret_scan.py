@@ -27,10 +27,13 @@ ASSIGN = re.compile(
 #: length counts, least length.
 FORMS = {"assign": (ASSIGN, 2, 6), "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20), "hex": (re.compile("[0-9a-f]+"), 0, 24)}
 HEX_RUN = re.compile("[0-9a-f]{24}[0-9a-f]*")
-#: Words that announce a credential, with what may stand between them and the value.
+#: Words that announce a credential, with what may stand between them and the value.  The value
+#: itself is only looked at, so that words inside it can announce another one.
 CONTEXT = re.compile(
-    r"""(?:passphrase|passcode|pwd|credentials?|private[_ -]?key|access[_ -]?key|client[_ -]?key|auth(?:orization)?|bearer|login|pin)"""
-    r"""(?:["']?\x20*(?:[:=]|\x20is\x20)\x20*|\x20+(?==))["'=]*([^\s"'<>|,;]{6,})""",
+    r"""(?:(?:password|passwd|passphrase|passcode|pwd|secret(?:[_ -]?key)?|token|api[_ -]?key|credentials?|private[_ -]?key"""
+    r"""|access[_ -]?key|client[_ -]?key|auth(?:orization)?|bearer|login|pin)"""
+    r"""(?:["']?\x20*(?:[:=]|\x20is\x20)\x20*|\x20+(?==))(?:["']?(?:bearer|basic|token)\x20+)?|\bbearer\x20+)"""
+    r"""(?:(?="([^\s"]{6,})")|(?='([^\s']{6,})')|["'=]*(?=([^\s"'<>|,;]{6,})))""",
     re.IGNORECASE | re.ASCII,
 )
 #: Guesses, as a power of ten, from which a value counts as a secret.
@@ -40,7 +43,7 @@ WORDS = (
     "password pass admin user login secret token key test example changeme welcome letmein master root guest default "
     "monkey dragon shadow sunshine princess football baseball iloveyou hello love money summer winter spring autumn "
     "access public private server client system data base name mail home work this that with from your none null true "
-    "false value string required invalid missing the and for you not are was has can"
+    "false value string required invalid missing the and for you not are was has can http https www"
 ).split()
 RANK = {w: i + 1 for i, w in enumerate(WORDS)}
 #: Letters and digits that stand for each other.
@@ -49,25 +52,52 @@ KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcde
 NEXT_KEY = {(a, b) for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
+#: How many characters each kind offers, and what shows that a value has the kind.
+KINDS = ((10, re.compile(r"\d")), (26, re.compile("[A-Z]")), (26, re.compile(r"[^\W\d_A-Z]")), (33, re.compile(r"[\W_]")))
+#: Letters that can be one word of a text or name, and what joins or ends such words.
+WORD = re.compile(r"[^\W\d_]?[^\W\d_A-Z]{2,19}|[A-Z]{3,20}")
+JOINT = re.compile(r"[\W_]{0,3}")
+CONSONANTS = re.compile(r"[bcdfghjklmnpqrstvwxz]{5}")
+
+
+def _words(value: str) -> Iterator[tuple[int, int, float]]:
+    """Parts (start, end, cost) that read as words: with vowels, and few consonants in a row.
+
+    A word is one of some 100,000.  One that follows another, as in a name, path or phrase,
+    adds little, and so do the signs after the last one.
+    """
+    last = None
+    for found in WORD.finditer(value):
+        low, (start, end) = found[0].lower(), found.span()
+        vowels = len(low) - len(re.findall("[bcdfghjklmnpqrstvwxz]", low))
+        if low in RANK or 4 * vowels >= len(low) and not CONSONANTS.search(low):
+            yield start, end, 5.0
+            if last is not None and JOINT.fullmatch(value, last, start):
+                yield last, end, 0.7
+            last = end
+    if last is not None and last < len(value) and JOINT.fullmatch(value, last):
+        yield last, len(value), 0.7
+
 
 def guess_cost(value: str) -> float:
     """Power of ten of the guesses that the cheapest way to build ``value`` needs.
 
     ``best[i]`` is the least cost of the first i characters; each part that ends at i offers
-    one way to get there.  A plain character costs one digit's worth; part lengths are bounded, so the
-    cost of a value grows with its length only.
+    one way to get there.  A plain character is one of all that the value's kinds of characters
+    offer; part lengths are bounded, so the cost of a value grows with its length only.
     """
     low = value.lower()
     plain = low.translate(PLAIN)
-    dates = {}
+    known = {}
     for start in range(len(value)):
         if found := DATE.match(value, start):
-            dates.setdefault(found.end(), []).append((start, 4.5 if len(found[0]) > 4 else 2.1))
+            known.setdefault(found.end(), []).append((start, 4.5 if len(found[0]) > 4 else 2.1))
+    for start, end, cost in _words(value):
+        known.setdefault(end, []).append((start, cost))
+    single = log10(sum(size for size, kind in KINDS if kind.search(value)) or 1)
     walk, same = 1, 1
     best = [0.0]
     for end in range(1, len(value) + 1):
-        c = value[end - 1]
-        single = 1.0 if c.isdigit() else 1.4 if c.islower() or c.isupper() else 1.5
         options = [best[end - 1] + single]
         if end > 1:
             walk = walk + 1 if (low[end - 2], low[end - 1]) in NEXT_KEY else 1
@@ -83,7 +113,7 @@ def guess_cost(value: str) -> float:
         for period in range(2, min(end // 2, 16) + 1):
             if value[end - period : end] == value[end - 2 * period : end - period]:
                 options.append(best[end - period] + 0.5)
-        options += [best[start] + cost for start, cost in dates.get(end, ())]
+        options += [best[start] + cost for start, cost in known.get(end, ())]
         best.append(min(options))
     return best[-1]
 
@@ -98,19 +128,15 @@ def find_spans(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, i
     base += [(*m.span(), "hex") for m in HEX_RUN.finditer(text)]
     order = list(FORMS)
     base.sort(key=lambda s: (s[0], order.index(s[2])))
-    added = []
+    added, done = [], 0
     for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        if not any(a < end and start < b for a, b, _ in base) and guess_cost(m[1]) >= SECRET_GUESSES and _mixed(m[1]):
+        start, end = m.span(m.lastindex)
+        if start >= done and not any(a < end and start < b for a, b, _ in base) and guess_cost(text[start:end]) >= SECRET_GUESSES:
             added.append((start, end, "guess"))
+            done = end
     return base, added
 
 
-def _mixed(value: str) -> bool:
-    """Prose after a credential word is letters only; secrets mix in digits or signs."""
-    return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-
-
 def _listed(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
