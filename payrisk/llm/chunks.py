@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 CHUNK_BYTES, BUCKET_HASHES = 12_000_000, 2_000_000
 #: Bits of an answer: a chunk of smaller ids has the hash; one of larger ids has it.
 EARLIER, LATER = 1, 2
+#: Another bit: all chunks together have the hash more than MANY times.
+OFTEN, MANY = 4, 1 << 14
 RUN_SCHEMA = "bucket int, chunk int, run binary"
+COUNTED_SCHEMA = RUN_SCHEMA + ", counts binary"
 
 
 def in_chunks(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
@@ -78,8 +81,18 @@ def send_runs(chunk: int, hashes: np.ndarray, bits: int) -> pa.Table:
     return pa.table({"bucket": buckets, "chunk": np.full(len(runs), chunk, np.int32), "run": pa.array(runs, pa.binary())})
 
 
+def with_counts(runs: pa.Table, counts: np.ndarray) -> pa.Table:
+    """Add how often the chunk has each hash, as a power of two, rounded up, in one byte."""
+    limits = list(accumulate(len(r.as_buffer()) // 8 for r in runs["run"]))[:-1]
+    powers = np.ceil(np.log2(counts)).astype(np.uint8)
+    return runs.append_column("counts", pa.array([p.tobytes() for p in np.split(powers, limits)], pa.binary()))
+
+
 def answer_runs(runs: pa.Table) -> pa.Table:
-    """For each run of a bucket, a byte per hash that says which other chunks have it."""
+    """For each run of a bucket, a byte per hash that says which other chunks have it.
+
+    If the runs have counts, it also says whether the hash occurs often.
+    """
     order = runs["chunk"].to_numpy().argsort()
     pieces = [np.frombuffer(runs["run"][int(i)].as_buffer(), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel() for i in order]
     hashes = np.concatenate(pieces)
@@ -88,6 +101,11 @@ def answer_runs(runs: pa.Table) -> pa.Table:
     flags = np.zeros(len(hashes), np.uint8)
     flags[by_hash[1:]] |= same * np.uint8(EARLIER)
     flags[by_hash[:-1]] |= same * np.uint8(LATER)
+    if "counts" in runs.column_names and len(hashes):
+        powers = np.concatenate([np.frombuffer(runs["counts"][int(i)].as_buffer(), np.uint8) for i in order])[by_hash]
+        first = np.flatnonzero(np.append(True, ~same))
+        often = np.add.reduceat(np.exp2(powers, dtype=np.float64), first) > MANY
+        flags[by_hash] |= np.repeat(often, np.diff(first, append=len(hashes))) * np.uint8(OFTEN)
     limits = list(accumulate(len(p) for p in pieces))[:-1]
     answers = pa.array([f.tobytes() for f in np.split(flags, limits)], pa.binary())
     return pa.table({"bucket": runs["bucket"].take(order), "chunk": runs["chunk"].take(order), "run": answers})

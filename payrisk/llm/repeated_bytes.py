@@ -5,7 +5,9 @@ enough: those that start at an anchor, the sequence of GRAM bytes with the least
 string of LENGTH bytes.  Equal strings have equal anchors, so strings can only repeat where
 suffixes from equal anchors meet.  Chunks first learn which anchors occur elsewhere; the
 suffixes from those are sorted, exchanged as front-coded runs and merged by a loser tree, and
-the suffixes that meet decide, with the bytes before them, which strings repeat.
+the suffixes that meet decide, with the bytes before them, which strings repeat.  Around an
+anchor that occurs often, each string is a suffix of its own and goes where its hash says, so
+that only equal strings must meet and no bucket takes all that surrounds a frequent line.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm.chunks import RUN_SCHEMA, bucket_bits, in_chunks, read_answers, send_runs, shared_hashes
+from payrisk.llm.chunks import (
+    COUNTED_SCHEMA, EARLIER, LATER, OFTEN, RUN_SCHEMA, bucket_bits, in_chunks, read_answers, send_runs, shared_hashes, with_counts,
+)
 from payrisk.llm.hashing import MIX, mixed, window_hashes
 from payrisk.llm.suffix_runs import front_code, front_decode, merge_runs
 from payrisk.tables import read_table
@@ -98,31 +102,41 @@ class Anchors:
         high = np.full(len(answers), np.iinfo(np.int64).min)
         np.minimum.at(low, group, self.doc)
         np.maximum.at(high, group, self.doc)
-        return np.flatnonzero(((answers > 0) | (low < high))[group])
+        return np.flatnonzero(((answers & (EARLIER | LATER) > 0) | (low < high))[group])
 
 
 class Suffixes:
     """A chunk's shared anchors as distinct pairs of suffix and bytes before it, by bucket.
 
     The suffix reaches to the end of the last string that has the anchor, and the bytes before
-    it back to the start of the first.
+    it back to the start of the first.  An anchor that occurs often is replaced by its strings,
+    each with itself as its anchor.
     """
 
     def __init__(self, anchors: Anchors, answers: np.ndarray, bits: int):
-        self.at = at = anchors.shared(answers)
+        at = anchors.shared(answers)
+        often = (answers & OFTEN > 0)[anchors.distinct()[1][at]]
+        many, at = at[often], at[~often]
+        strings = anchors.last[many] - anchors.first[many] + 1
+        start = np.repeat(anchors.first[many] - strings.cumsum() + strings, strings) + np.arange(strings.sum())
+        whole, data = np.zeros(len(start), np.uint64), np.frombuffer(anchors.raw, np.uint8)
+        for i in range(LENGTH if len(start) else 0):
+            whole = (whole + BYTE_HASHES[data[start + i]]) * MIX
+        self.place, self.first, self.last = (np.append(c[at], start) for c in (anchors.place, anchors.first, anchors.last))
+        self.doc = np.append(anchors.doc[at], np.repeat(anchors.doc[many], strings))
+        hashes = np.append(anchors.hashes[at], mixed(whole))
         raw, numbers = anchors.raw, {}
         cuts = zip(
-            (anchors.hashes[at] >> np.uint64(64 - bits)).tolist(), anchors.first[at].tolist(), anchors.place[at].tolist(),
-            (anchors.last[at] + LENGTH).tolist(), strict=True,
+            (hashes >> np.uint64(64 - bits)).tolist(), self.first.tolist(), self.place.tolist(), (self.last + LENGTH).tolist(), strict=True,
         )
         number = [numbers.setdefault((bucket, raw[place:end], raw[first:place]), len(numbers)) for bucket, first, place, end in cuts]
         self.keys = sorted(numbers)
         rank = np.zeros(len(numbers), np.int64)
         rank[[numbers[k] for k in self.keys]] = np.arange(len(numbers))
-        #: For each shared anchor, which of the keys it has.
+        #: For each place, which of the keys it has.
         self.key_of = rank[np.array(number, np.int64)]
         self.docs = np.full(len(numbers), np.iinfo(np.int64).max)
-        np.minimum.at(self.docs, self.key_of, anchors.doc[at])
+        np.minimum.at(self.docs, self.key_of, self.doc)
 
 
 def _merge(runs: pa.Table) -> pa.Table:
@@ -190,7 +204,8 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     suffix_bits = bits + SUFFIX_BITS
 
     def send(rows: pa.Table) -> pa.Table:
-        return send_runs(rows["chunk"][0].as_py(), Anchors(rows).distinct()[0], bits)
+        hashes, counts = np.unique(Anchors(rows).hashes, return_counts=True)
+        return with_counts(send_runs(rows["chunk"][0].as_py(), hashes, bits), counts)
 
     def send_suffixes(rows: pa.Table, answers: pa.Table) -> pa.Table:
         found = Suffixes(Anchors(rows), read_answers(answers), suffix_bits)
@@ -209,8 +224,8 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         found = Suffixes(anchors, read_answers(both.filter(pa.array(is_hash))), suffix_bits)
         masks = both.filter(pa.array(~is_hash)).sort_by("bucket")
         held = np.frombuffer(b"".join(masks["run"].to_pylist()), "<u8")[found.key_of]
-        held = np.where(anchors.doc[found.at] > found.docs[found.key_of], np.uint64(2**64 - 1), held)
-        place, first, last = (c[found.at] for c in (anchors.place, anchors.first, anchors.last))
+        held = np.where(found.doc > found.docs[found.key_of], np.uint64(2**64 - 1), held)
+        place, first, last = found.place, found.first, found.last
         repeated = np.zeros(len(anchors.raw) + LENGTH, np.int32)
         for offset in range(PLACES):
             start = place - offset
@@ -233,7 +248,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         })
 
     by_chunk = placed.groupBy("chunk")
-    answers = shared_hashes(by_chunk.applyInArrow(send, RUN_SCHEMA))
+    answers = shared_hashes(by_chunk.applyInArrow(send, COUNTED_SCHEMA))
     suffixes = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(send_suffixes, SUFFIX_SCHEMA)
     held = suffixes.groupBy("bucket").applyInArrow(_merge, RUN_SCHEMA)
     both = answers.withColumn("kind", F.lit(0)).union(held.withColumn("kind", F.lit(1)))
