@@ -9,6 +9,7 @@ of them.  Everything is a column expression that runs inside Spark.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,16 +28,22 @@ PATTERNS = {
     "address": rf"{OCTET}(?:\.{OCTET}){{3}}",
     "security": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
     "card": r"\d{13,19}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d){7,12}",
+    "phone": r"(?:\+\d{1,3}[ .-]?|[018][ .-])?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d){7,12}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
 }
+#: A date may be followed by a time.
+TIME = r"(?=T\d)"
 #: A value stands alone: no letter or digit on either side, and no longer chain of numbers.
 #: The look ahead passes quickly over the places where no value can start.
 FOUND = (
     r"(?<![\w.%+-])" + PATTERNS["email"] + r"(?!\w)|(?=[\d+(]|[A-Z]{2}\d\d)(?<!\w)(?<!\d[.-])(?:"
-    + "|".join(p for kind, p in PATTERNS.items() if kind != "email") + r")(?!\w)(?![.-]\d)"
+    + rf"(?:{PATTERNS['year_first']}|{PATTERNS['day_first']}){TIME}|(?:"
+    + "|".join(p for kind, p in PATTERNS.items() if kind != "email") + r")(?!\w)(?![.-]\d))"
 )
 
+#: Days after the 12th of each month, without the leap day.
+LATE_DAYS = [f"{month:02}-{day:02}" for month in range(1, 13) for day in range(13, monthrange(2001, month)[1] + 1)]
+
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)`` with the value computed once, however often it is used."""
@@ -106,8 +113,8 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D))?", 0)
+    """The country code or national prefix stays."""
+    code = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|[018](?=\D))?", 0)
     return F.concat(code, scramble(F.substring(value, F.length(code) + 1, F.length(value)), key, "phone"))
 
 
@@ -129,7 +136,7 @@ def _address(value: Column, key: str) -> Column:
 def _date(value: Column, key: str, year_first: bool) -> Column:
     """Days move within their century: 36,524 = 92 x 397 or 36,525 = 75 x 487 of them.
 
-    What is no day of the calendar stays as it is.
+    What is no day of the calendar is left to the month-first reading or stays as it is.
     """
     sign = F.regexp_extract(value, r"\d(\D)", 1)
     pattern = "yyyy-MM-dd" if year_first else "dd-MM-yyyy"
@@ -145,7 +152,30 @@ def _date(value: Column, key: str, year_first: bool) -> Column:
         return F.translate(F.date_format(F.date_add(start, moved.cast("int")), pattern), "-", "~")
 
     # Signs are put back through a character that a date never holds.
-    return F.coalesce(F.replace(_let(day, move), F.lit("~"), sign), value)
+    moved = F.replace(_let(day, move), F.lit("~"), sign)
+    return F.coalesce(moved, value) if year_first else F.coalesce(moved, _month_first(value, sign, key), value)
+
+
+def _month_first(value: Column, sign: Column, key: str) -> Column:
+    """Dates that only make sense with the month first move among their like, within their century.
+
+    So they never get the pseudonym of a date with the day first.  Leap days stay leap days.
+    """
+    days = F.split(F.lit(" ".join(LATE_DAYS)), " ")
+    year = F.substring(value, 7, 4).cast("long")
+    day = F.concat(F.substring(value, 1, 2), F.lit("-"), F.substring(value, 4, 2))
+    least = F.when(year < 2000, 1).otherwise(0)  # 1900 was no leap year
+    write = lambda day, year: F.concat(F.replace(day, F.lit("-"), sign), sign, year.cast("string"))
+    other = _let(
+        permute(_longs(year % 100, F.array_position(days, day) - 1), _longs(100, len(LATE_DAYS)), key, "month_first"),
+        lambda n: write(F.element_at(days, (n[1] + 1).cast("int")), year - year % 100 + n[0]),
+    )
+    leap = _let(
+        permute(_longs(F.floor(year % 100 / 4) - least, 0), _longs(25 - least, 1), key, "leap_day"),
+        lambda n: write(day, year - year % 100 + 4 * (n[0] + least)),
+    )
+    is_leap = (day == "02-29") & (year % 4 == 0) & (year != 1900)
+    return F.when(F.array_contains(days, day), other).when(is_leap, leap)
 
 
 def _remainder(account: Column) -> Column:
