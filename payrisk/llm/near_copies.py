@@ -1,9 +1,9 @@
 """Near copies: documents whose sets of word n-grams have a Jaccard similarity above a threshold.
 
-Copies of one text are joined into a class first.  Classes then meet in a MinHash LSH forest:
-each of its trees sorts the classes by a string of minimum hashes, and classes that share a
-prefix of the string are candidates.  The prefix starts at full length and is shortened until
-the chance to miss a pair at the threshold falls below the target.  Each bucket of candidates
+Copies of one text are joined into a class first.  Classes then meet by MinHash banding: each
+band is a few minimum hashes, and classes that agree on a whole band are candidates.  Bands are
+as long as they can be while the chance to miss a pair at the threshold stays below the target.
+Each bucket of candidates
 is verified exactly, on all n-grams, inside one task and without listing pairs.
 """
 
