@@ -11,19 +11,19 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.llm.vector_blocks import best_matches
+from payrisk.llm.vector_blocks import best_matches, whole_products
 from payrisk.tables import read_table
 
 K = 10
 #: Documents of one range, and queries that are scored together.
 RANGE, TOGETHER = 64, 256
-#: Terms are whole 1/1024 steps.  Larger values count as this, so that sums stay exact.
-STEPS, LARGEST = 1024, 2**23
+#: Terms are whole 1/1024 steps.
+STEPS = 1024
 
 
 def to_terms(vectors: np.ndarray) -> np.ndarray:
-    """Whole-number terms of vectors, kept as doubles, in which their products are exact."""
-    return np.clip(np.floor(vectors * STEPS), -LARGEST, LARGEST)
+    """Whole-number terms of vectors, kept as doubles."""
+    return np.floor(vectors * STEPS)
 
 
 def _neighbours_together(terms: np.ndarray) -> np.ndarray:
@@ -33,12 +33,24 @@ def _neighbours_together(terms: np.ndarray) -> np.ndarray:
     return near.argsort(kind="stable")
 
 
+def _top_of_all(ids: np.ndarray, terms: np.ndarray, query_ids: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`top_k`, by scoring every pair: for terms whose sums are not exact in doubles."""
+    out = []
+    for own, query in zip(query_ids, asked, strict=True):
+        scores, other = whole_products(query[None, :], terms)[0], np.flatnonzero(ids != own)
+        best = other[np.lexsort((ids[other], ~scores[other]))[:k]]
+        out.append((np.full(len(best), own), ids[best], scores[best]))
+    return tuple(np.concatenate(column) for column in zip(*out, strict=True))
+
+
 def top_k(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int = K) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k highest inner products of each query among ``vectors``, but for its own id.
 
     Equal scores go by the smaller id.  Returns query ids, ids and scores, one row per match.
     """
     terms, asked = to_terms(vectors), to_terms(queries)
+    if np.abs(terms).max() * np.abs(asked).max() * terms.shape[1] >= 2**53:
+        return _top_of_all(ids, terms, query_ids, asked, k)
     by_id = ids.argsort(kind="stable")
     order = by_id[_neighbours_together(terms[by_id])]
     ranges = -(-len(order) // RANGE)
@@ -76,7 +88,8 @@ def top_inner_products(vectors: DataFrame, every: int = 100, k: int = K) -> Data
     """For each vector whose id is divisible by ``every``, the k others of highest inner product.
 
     Vectors that are null, empty or hold a null or non-finite component take no part.  With
-    fewer than k others, all are returned; an empty table gives no rows.
+    fewer than k others, all are returned; an empty table gives no rows.  Scores are exact; one
+    beyond the longs counts as the nearest long.
     """
     return best_matches(vectors, every, k, lambda *given: top_k(*given, k=k), "long")
 

@@ -19,6 +19,8 @@ from payrisk.tables import materialize
 
 #: Vectors of one segment and queries of one group, on average.
 SEGMENT, GROUP = 16_384, 4_096
+#: Bits of the parts in which large whole numbers are multiplied.
+PART_BITS = 16
 #: Ids and vectors of a segment, ids and vectors of queries -> query ids, vector ids, scores.
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -48,6 +50,33 @@ def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (a, b))
 
 
+def whole_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of every row of ``a`` with every row of ``b``, whole numbers held as doubles.
+
+    They are exact longs.  Numbers too large for sums of doubles are multiplied in parts of
+    PART_BITS bits; a product beyond the longs becomes the nearest long.
+    """
+    rough = a @ b.T
+    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
+        return rough.astype(np.int64)
+
+    def parts(x: np.ndarray) -> list[np.ndarray]:
+        out = []
+        for _ in range(0, 64, PART_BITS):
+            high = np.floor(x / 2**PART_BITS)
+            out.append(x - high * 2**PART_BITS)
+            x = high
+        return out
+
+    total = np.zeros(rough.shape, np.uint64)
+    for i, x in enumerate(parts(a)):
+        for j, y in enumerate(parts(b)):
+            if (i + j) * PART_BITS < 64:
+                total += (x @ y.T).astype(np.uint64) << np.uint64((i + j) * PART_BITS)
+    ends = np.iinfo(np.int64)
+    return np.where(rough >= 2.0**63, ends.max, np.where(rough < -(2.0**63), ends.min, total.view(np.int64)))
+
+
 def best_matches(vectors: DataFrame, every: int, k: int, search: Search, score_type: str) -> DataFrame:
     """For each vector whose id is divisible by ``every``, its ``k`` best among all others.
 
