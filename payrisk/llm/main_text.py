@@ -139,6 +139,8 @@ class PageReader:
         self.text = []
 
     def _tag(self, name: str, ends: bool, attributes: str) -> None:
+        if name in BLOCKS:
+            self._finish()
         self.tags[name if name in BLOCKS or name in INLINE else "other"] += 1
         if name == "a":
             self.in_link = not ends
@@ -146,7 +148,6 @@ class PageReader:
             self.text.append(" ")
         if name not in BLOCKS:
             return
-        self._finish()
         self.in_link = False
         if ends:
             if self.names[name]:
