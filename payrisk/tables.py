@@ -50,3 +50,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path``, replacing what is there, and read it back.
+
+    For algorithms that repeat a step many times: unlike a checkpoint, the table that is read
+    back carries no facts about how it was made, which the optimiser would combine anew at
+    every step, ever more slowly.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
