@@ -164,13 +164,15 @@ def of_accounts(history: DataFrame, df: DataFrame, key: str) -> DataFrame:
     return history.join(accounts, F.col(key).eqNullSafe(F.col("_account")), "left_semi")
 
 
-def feature_table(df: DataFrame, keep: list[str] | None = None, history: DataFrame | None = None) -> DataFrame:
+def feature_table(df: DataFrame, keep: list[str] | None = None, history: DataFrame | None = None,
+                  few_accounts: bool = True) -> DataFrame:
     """The 29 model features then the label (when present), for every input row.
 
     ``keep`` lists extra columns (ids, account names) placed before the features.
     Features of a row depend only on rows with the same or earlier steps, so adding
     later payments never changes them.  ``history`` gives the payments, those of ``df``
-    included, from which velocity is counted; by default they are ``df``.
+    included, from which velocity is counted; by default they are ``df``.  It is first reduced to
+    the accounts of ``df``, unless ``few_accounts`` says that those are most of them.
     """
     keep = list(keep or [])
     label = [LABEL] if LABEL in df.columns else []
@@ -178,7 +180,10 @@ def feature_table(df: DataFrame, keep: list[str] | None = None, history: DataFra
                           "newbalanceOrig", "oldbalanceDest", "newbalanceDest"} | set(label)
     base = df.select(*[c for c in df.columns if c in needed])
     # Both per-hour tables come from the base rows, so neither waits on the other's join.
-    payers, payees = [base if history is None else of_accounts(history, base, k) for k in ("nameOrig", "nameDest")]
+    if history is None or not few_accounts:
+        payers = payees = base if history is None else history
+    else:
+        payers, payees = [of_accounts(history, base, k) for k in ("nameOrig", "nameDest")]
     orig = velocity_table(payers, "nameOrig", ORIG_VELOCITY_SPECS)
     dest = velocity_table(payees, "nameDest", DEST_VELOCITY_SPECS)
     out = join_velocity(join_velocity(base.transform(row_features), orig, "nameOrig"), dest, "nameDest")

@@ -341,7 +341,11 @@ def gains_curve(spark: SparkSession, root: str, version: str = V) -> DataFrame:
 
 def metrics_by_model_version(spark: SparkSession, root: str) -> DataFrame:
     """Ranking quality of every model version on the labelled payments it scored."""
-    s = _s(spark, root, None)
+    return version_metrics(_s(spark, root, None))
+
+
+def version_metrics(s: DataFrame) -> DataFrame:
+    """Ranking quality per ``model_version`` of rows with ``txn_id``, ``score`` and ``y``."""
     aa = M.auc_and_ap(M.score_table(s, group_cols=["model_version"]), ["model_version"])
     at = M.precision_recall_at_rates(s, [0.005], "ceil", group_cols=["model_version"])
     tot = M.group_totals(s, group_cols=["model_version"])

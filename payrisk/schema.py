@@ -64,6 +64,7 @@ DEST_VELOCITY_SPECS = [
 REVIEW_RATES = [(0.001, "0_1pct"), (0.005, "0_5pct"), (0.01, "1pct")]
 
 DEFAULT_MODEL_VERSION = "gbt-20240229-a"
+CANDIDATE_VERSION = "gbt-20240325-c"
 
 # Step 1 starts at this instant; one step is one hour.
 EPOCH = "2024-03-01 00:00:00"

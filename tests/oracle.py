@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("payments", "score_log", "model_runs", "payment_csv_lines")
+TABLES = ("payments", "score_log", "model_runs", "model_trees", "payment_csv_lines")
 
 
 def duck(root: str, sql: str):
