@@ -148,6 +148,34 @@ def join_velocity(df: DataFrame, table: DataFrame, key: str, time_col: str = "st
     return df.join(table, cond, "left").drop("_vk", "_vt")
 
 
+def velocity_as_of(df: DataFrame, history: DataFrame, key: str, specs: list[tuple[str, str, int]], as_of: str,
+                   time_col: str = "step", amount_col: str = "amount", money_scale: int = 2) -> DataFrame:
+    """:func:`velocity_table` for rows that each know only part of ``history``.
+
+    A row of ``df`` counts the payments of ``history`` whose ``as_of``, such as the date of
+    their batch, is not after its own.  Returns one row per (account, time, as_of), named
+    ``_vk``, ``_vt`` and ``_va``.  Both sides are first reduced to one row per (account, time,
+    as_of) and meet by account and stretch of time, the longest frame, so that an account brings
+    at most two frames' hours to a meeting.
+    """
+    stretch = max(n for _, _, n in specs) + 1
+    cells = history.groupBy(F.col(key).alias("_k"), F.col(time_col).alias("_t"), F.col(as_of).alias("_a")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(C.exact_units(F.col(amount_col), money_scale)).alias("_units"),
+        F.sum(C.other_amount(F.col(amount_col), money_scale)).alias("_other"), F.max(amount_col).alias("_max"))
+    place = F.floor(F.col("_t") / stretch)
+    cells = cells.withColumn("_s", F.explode(F.array_distinct(F.array(place, place + 1))))
+    asked = df.select(F.col(key).alias("_vk"), F.col(time_col).alias("_vt"), F.col(as_of).alias("_va")).distinct() \
+        .withColumn("_vs", F.floor(F.col("_vt") / stretch))
+    # Rows without a time meet each other only, as one moment.
+    age = F.coalesce(F.col("_vt") - F.col("_t"), F.lit(0))
+    met = asked.join(cells, F.col("_vk").eqNullSafe(F.col("_k")) & F.col("_vs").eqNullSafe(F.col("_s"))
+                     & (F.col("_a") <= F.col("_va")) & (age >= 0) & (age < stretch))
+    parts = {"count": lambda at: F.sum(at("_n")).cast("long"), "max": lambda at: F.max(at("_max")),
+             "sum": lambda at: C.units_to_money(F.sum(at("_units")), F.sum(at("_other")), money_scale)}
+    return met.groupBy("_vk", "_vt", "_va").agg(
+        *[parts[agg](lambda c, n=n: F.when(age <= n, F.col(c))).alias(name) for name, agg, n in specs])
+
+
 def velocity_origin(df: DataFrame, specs: list | None = None) -> DataFrame:
     """Per-payer counts, 7-day sum and 30-day max of recent payments."""
     return velocity(df, "nameOrig", specs or ORIG_VELOCITY_SPECS)
@@ -165,28 +193,34 @@ def of_accounts(history: DataFrame, df: DataFrame, key: str) -> DataFrame:
 
 
 def feature_table(df: DataFrame, keep: list[str] | None = None, history: DataFrame | None = None,
-                  few_accounts: bool = True) -> DataFrame:
+                  few_accounts: bool = True, as_of: str | None = None) -> DataFrame:
     """The 29 model features then the label (when present), for every input row.
 
     ``keep`` lists extra columns (ids, account names) placed before the features.
     Features of a row depend only on rows with the same or earlier steps, so adding
     later payments never changes them.  ``history`` gives the payments, those of ``df``
     included, from which velocity is counted; by default they are ``df``.  It is first reduced to
-    the accounts of ``df``, unless ``few_accounts`` says that those are most of them.
+    the accounts of ``df``, unless ``few_accounts`` says that those are most of them.  ``as_of``
+    names a column of both by which a row knows the history up to its own value only.
     """
     keep = list(keep or [])
     label = [LABEL] if LABEL in df.columns else []
     needed = set(keep) | {"step", "type", "amount", "nameOrig", "nameDest", "oldbalanceOrg",
-                          "newbalanceOrig", "oldbalanceDest", "newbalanceDest"} | set(label)
+                          "newbalanceOrig", "oldbalanceDest", "newbalanceDest", as_of} | set(label)
     base = df.select(*[c for c in df.columns if c in needed])
     # Both per-hour tables come from the base rows, so neither waits on the other's join.
     if history is None or not few_accounts:
         payers = payees = base if history is None else history
     else:
         payers, payees = [of_accounts(history, base, k) for k in ("nameOrig", "nameDest")]
-    orig = velocity_table(payers, "nameOrig", ORIG_VELOCITY_SPECS)
-    dest = velocity_table(payees, "nameDest", DEST_VELOCITY_SPECS)
-    out = join_velocity(join_velocity(base.transform(row_features), orig, "nameOrig"), dest, "nameDest")
+    out = base.transform(row_features)
+    for key, rows, specs in (("nameOrig", payers, ORIG_VELOCITY_SPECS), ("nameDest", payees, DEST_VELOCITY_SPECS)):
+        if as_of:
+            table = velocity_as_of(base, rows, key, specs, as_of)
+            same = F.col(key).eqNullSafe(F.col("_vk")) & F.col("step").eqNullSafe(F.col("_vt")) & (F.col(as_of) == F.col("_va"))
+            out = out.join(table, same, "left").drop("_vk", "_vt", "_va")
+        else:
+            out = join_velocity(out, velocity_table(rows, key, specs), key)
     return out.select(*keep, *FEATURES, *label)
 
 
@@ -201,6 +235,7 @@ __all__ = [
     "type_columns",
     "join_velocity",
     "velocity",
+    "velocity_as_of",
     "velocity_destination",
     "velocity_table",
     "velocity_origin",

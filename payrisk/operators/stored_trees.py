@@ -20,20 +20,21 @@ def trees_of(model_trees: DataFrame, version: str) -> list[Row]:
     return trees
 
 
-def tree_value(tree: Row) -> Column:
+def _value_sql(tree: Row) -> str:
     """What a tree adds for a row: one value at or below its split, one above it, and one where
     the feature is missing, that is NULL or NaN."""
-    x = F.col(tree["feature"]).cast("double")
-    return F.when(x.isNull() | F.isnan(x), F.lit(tree["missing_value"])) \
-        .when(x <= F.lit(tree["split_value"]), F.lit(tree["low_value"])).otherwise(F.lit(tree["high_value"]))
+    x = f"CAST(`{tree['feature']}` AS DOUBLE)"
+    number = lambda name: f"{float(tree[name])!r}D"
+    return (f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {number('missing_value')} "
+            f"WHEN {x} <= {number('split_value')} THEN {number('low_value')} ELSE {number('high_value')} END")
 
 
 def log_odds(trees: Iterable[Row]) -> Column:
-    """The sum of all trees' values, to 12 decimals, so that equal sums of different values tie."""
-    total = F.lit(0.0)
-    for tree in trees:
-        total = total + tree_value(tree)
-    return F.round(total, 12)
+    """The sum of all trees' values, to 12 decimals, so that equal sums of different values tie.
+
+    It is written as SQL text, which reaches Spark in one call however many trees there are.
+    """
+    return F.expr(f"round({' + '.join(map(_value_sql, trees))}, 12)")
 
 
 def probability(odds: Column) -> Column:
@@ -48,4 +49,4 @@ def feature_effects(trees: Iterable[Row]) -> dict[str, Column]:
     return {feature: log_odds(own) for feature, own in sorted(by_feature.items())}
 
 
-__all__ = ["feature_effects", "log_odds", "probability", "tree_value", "trees_of"]
+__all__ = ["feature_effects", "log_odds", "probability", "trees_of"]

@@ -10,6 +10,7 @@ from payrisk.operators.metrics import group_totals
 from payrisk.operators.quality import first_delivery
 from payrisk.operators.ranking import rank_rows
 from payrisk.operators.scores import latest_scores, payment_facts
+from payrisk.plans.jobs import p99_threshold
 from payrisk.queries.evaluation import version_metrics
 from payrisk.tables import materialize, stored
 
@@ -48,9 +49,11 @@ def canary(payments: DataFrame, score_log: DataFrame, trees: list[Row], candidat
         "roc_auc", "average_precision", "precision_at_0_5pct", "recall_at_0_5pct", "shared")
 
 
-def explain_alerts(payments: DataFrame, trees: list[Row], threshold: DataFrame, path: str) -> DataFrame:
+def explain_alerts(payments: DataFrame, trees: list[Row], path: str, threshold: float | None = None) -> DataFrame:
     """Why each payment with a score at or above the threshold was alerted, strongest reason first.
 
+    Without a ``threshold``, it is the 99th percentile of the scores.
+
     A feature's contribution is the sum of its trees' values less the mean of that sum over all
     payments, so contributions add up to how far the payment's log-odds lie above the mean.  One
     row per alert and feature, written to ``path`` and read back.
@@ -62,7 +65,7 @@ def explain_alerts(payments: DataFrame, trees: list[Row], threshold: DataFrame,
     means = scored.agg(*[F.avg(e).alias(f"_mean_{f}") for f, e in exact.items()])
     reasons = F.array(*[F.struct(F.lit(f).alias("feature"), F.round(e - F.col(f"_mean_{f}"), 6).cast("double").alias("contribution"))
                         for f, e in exact.items()])
-    alerts = scored.crossJoin(F.broadcast(threshold)).where(F.col("score") >= F.col("threshold")).crossJoin(F.broadcast(means))
+    alerts = scored.crossJoin(F.broadcast(p99_threshold(scored, threshold))).where(F.col("score") >= F.col("threshold")).crossJoin(F.broadcast(means))
     rows = alerts.select("txn_id", "score", F.inline(reasons))
     order = Window.partitionBy("txn_id").orderBy(F.desc("contribution"), "feature")
     return stored(rows.select("txn_id", "score", F.row_number().over(order).alias("rank"), "feature", "contribution"), path)

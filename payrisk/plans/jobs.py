@@ -19,7 +19,7 @@ from payrisk.plans import training as TR
 from payrisk.plans.scoring import batch_score, load_model, save_model
 from payrisk.schema import CSV_COLUMNS, FEATURES, LABEL, REVIEW_RATES
 from payrisk.sources import layers as L
-from payrisk.sources.csv_lines import lines_from_files, parse_lines
+from payrisk.sources.csv_lines import parse_lines, payments_from_files
 from payrisk.tables import materialize
 
 GOLD_KEYS = ["txn_id", "nameOrig", "nameDest"]
@@ -66,12 +66,11 @@ def build_silver(spark: SparkSession, paths: LayerPaths) -> DataFrame:
 def job_layers(spark: SparkSession, lines: DataFrame | str, paths: LayerPaths) -> DataFrame:
     """Dropped CSV lines to a bronze layer of typed rows, then to a compacted silver layer.
 
-    ``lines`` is a table of numbered lines, or the path of a CSV file or a folder of them.
+    ``lines`` is a table of numbered lines, or the path of a CSV file or of a folder of them,
+    subfolders included.
     """
-    if isinstance(lines, str):
-        lines = lines_from_files(spark, lines)
-    bronze = parse_lines(lines).select(*[n for n, _ in CSV_COLUMNS])
-    L.write_layer(bronze, paths.bronze, "overwrite")
+    rows = payments_from_files(spark, lines) if isinstance(lines, str) else parse_lines(lines)
+    L.write_layer(rows.select(*[n for n, _ in CSV_COLUMNS]), paths.bronze, "overwrite")
     return build_silver(spark, paths)
 
 
@@ -115,6 +114,32 @@ def job_train(spark: SparkSession, payments: DataFrame, paths: LayerPaths, valid
     return training_metrics(spark, model, split)
 
 
+METRICS = ["train_roc_auc", "train_pr_auc", "valid_roc_auc", "valid_pr_auc",
+           *[f"valid_{m}_at_{tag}" for _, tag in REVIEW_RATES for m in ("precision", "recall")]]
+
+
+def job_run_all(spark: SparkSession, folder: str, paths: LayerPaths, valid_frac: float = 0.1,
+                params: TR.TreeParams = TR.TreeParams()) -> DataFrame:
+    """A first run from a folder of CSV files to a saved model.
+
+    Returns the rows stored in bronze and silver and the eleven quality metrics.  Training rows
+    of one class only give no model, and then the metrics are NULL but for the class weight.
+    """
+    silver = job_layers(spark, folder, paths)
+    split = materialize(TR.with_time_split(TR.labelled_rows(keyed_features(silver)), valid_frac))
+    weight = TR.class_weight(split.where(F.col("split") == "train")).first()
+    if weight["positives"] and weight["negatives"]:
+        model = TR.fit(split.where(F.col("split") == "train").drop("split", "cutoff"), weight["scale_pos_weight"], params=params)
+        save_model(model, paths.model)
+        metrics = training_metrics(spark, model, split)
+    else:
+        metrics = spark.range(1).select(*[F.lit(None).cast("double").alias(m) for m in METRICS],
+                                        F.lit(weight["scale_pos_weight"]).alias("scale_pos_weight"))
+    counts = [L.read_layer(spark, path).agg(F.count(F.lit(1)).alias(name))
+              for path, name in ((paths.bronze, "bronze_rows"), (paths.silver, "silver_rows"))]
+    return counts[0].crossJoin(counts[1]).crossJoin(metrics).select("bronze_rows", "silver_rows", *METRICS, "scale_pos_weight")
+
+
 def score_to_gold(spark: SparkSession, feats: DataFrame, model: PipelineModel, gold_path: str) -> DataFrame:
     """A :func:`keyed_features` table scored and written as step-partitioned gold, read back
     with ids first, the 29 features, the label when present, then ``score``."""

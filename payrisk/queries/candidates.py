@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from payrisk.operators import stored_trees as ST
-from payrisk.operators.ranking import exact_quantiles
 from payrisk.plans import candidates as CD
+from payrisk.plans.daily import run_batches
+from payrisk.plans.jobs import LayerPaths
 from payrisk.queries.features import FEATURE_TABLE_SQL
 from payrisk.queries.quality import PAYMENTS_DEDUP_SQL
 from payrisk.schema import CANDIDATE_VERSION, DEFAULT_MODEL_VERSION
 from payrisk.tables import read_table, run_dir
 
 
-def threshold_for(scores: DataFrame, model_runs: DataFrame, version: str) -> DataFrame:
-    """One row ``threshold``: the version's fixed alert threshold, else the 99th percentile of ``scores``."""
-    fixed = model_runs.where((F.col("model_version") == version) & F.col("alert_threshold").isNotNull()).select("alert_threshold").first()
-    if fixed:
-        return scores.sparkSession.createDataFrame([(float(fixed[0]),)], "threshold double")
-    return exact_quantiles(scores.select("score"), "score", [0.99]).select(F.col("q_0").alias("threshold"))
+def fixed_threshold(model_runs: DataFrame, version: str) -> float | None:
+    """The version's own alert threshold, or None where the 99th percentile of its scores decides."""
+    row = model_runs.where(F.col("model_version") == version).select("alert_threshold").first()
+    return row[0] if row else None
 
 
 def job_canary(spark: SparkSession, root: str, candidate: str = CANDIDATE_VERSION, champion: str = DEFAULT_MODEL_VERSION) -> DataFrame:
@@ -32,8 +31,14 @@ def job_explain_alerts(spark: SparkSession, root: str, version: str = CANDIDATE_
     """The reasons for each of a version's alerts, for the review team."""
     payments, model_trees, model_runs = (read_table(spark, root, t) for t in ("payments", "model_trees", "model_runs"))
     trees, out = ST.trees_of(model_trees, version), run_dir(spark, "job_explain_alerts")
-    scores = CD.payment_features(payments).select(ST.probability(ST.log_odds(trees)).alias("score"))
-    return CD.explain_alerts(payments, trees, threshold_for(scores, model_runs, version), f"{out}/reasons")
+    return CD.explain_alerts(payments, trees, f"{out}/reasons", fixed_threshold(model_runs, version))
+
+
+def job_daily_batch(spark: SparkSession, root: str, version: str = CANDIDATE_VERSION) -> DataFrame:
+    """Run the daily batch of every date on which CSV files landed; returns the published summary."""
+    lines, model_trees, model_runs = (read_table(spark, root, t) for t in ("payment_csv_lines", "model_trees", "model_runs"))
+    paths = LayerPaths(run_dir(spark, "job_daily_batch"))
+    return run_batches(spark, lines, paths, ST.trees_of(model_trees, version), fixed_threshold(model_runs, version))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -6,14 +6,14 @@ line accountable: bad cells become NULL, bad lines can be quarantined with a rea
 nothing is silently dropped.  The schema is fixed, never inferred; columns bind by
 position.
 
-:func:`lines_from_files` turns CSV files on storage into the same line table.
+:func:`payments_from_files` parses CSV files on storage by the same rules.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from payrisk.schema import CSV_COLUMNS, CSV_HEADER, CSV_SCHEMA
+from payrisk.schema import CSV_COLUMNS, CSV_HEADER
 
 # A cell: what follows a comma, up to the next comma outside quotes.  The text gets a comma in
 # front, so that the first cell has one too; a quote that is never closed is a plain character.
@@ -109,22 +109,17 @@ def split_clean_and_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """A line table (file_name, line_no, line) from text files under ``path``.
+def payments_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed payment rows from the CSV files in a folder and all its subfolders.
 
-    Each file is read whole by one task and split on line feeds, so line numbers are
-    exact; a trailing empty line after the last line feed is not a line.
+    They are the rows that :func:`parse_lines` gives for the same lines, with ``file_name``.
+    Large files are read by many tasks: a data line only needs its file's header, to tell apart
+    the header's repeats, and that is the first line that the file's first part holds.
     """
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_name"), "value")
-    parts = F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n")
-    return files.select("file_name", F.posexplode(parts).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered payment CSV files read with the fixed schema, binding columns by position.
-
-    Bad cells become NULL, short rows are padded and extra cells dropped; no row is lost.
-    """
-    return (spark.read.schema(CSV_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
-            .option("enforceSchema", True).csv(path))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"), clean_text(F.col("value")).alias("text"))
+    headers = lines.where(F.col("_start") == 0).groupBy(F.col("file_name").alias("_f")).agg(
+        F.min_by("text", "_at").alias("header"))
+    data = lines.join(headers, F.col("file_name") == F.col("_f")).where((F.col("text") != "") & (F.col("text") != F.col("header")))
+    return data.select("file_name", *parse_cells(split_cells(F.col("text"))))
