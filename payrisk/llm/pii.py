@@ -105,11 +105,15 @@ def _luhn(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """All digits but the last are permuted; the last keeps the check sum as it was."""
+    """Valid numbers: all digits but the last are permuted, and the last makes the check sum right.
+
+    Digits without a right check sum, such as times and book numbers, stay as they are.
+    """
     only = lambda v: F.regexp_replace(v, r"\D", "")
     body = F.substring(value, F.lit(1), F.length(value) - 1)
-    last = lambda b: F.pmod(_luhn(only(value)) - _luhn(F.concat(only(b), F.lit("0"))), F.lit(10))
-    return _let(scramble(body, key, "card"), lambda b: F.concat(b, last(b).cast("string")))
+    last = lambda b: F.pmod(-_luhn(F.concat(only(b), F.lit("0"))), F.lit(10))
+    moved = _let(scramble(body, key, "card"), lambda b: F.concat(b, last(b).cast("string")))
+    return F.when(_luhn(only(value)) == 0, moved).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -213,7 +217,7 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(documents: DataFrame, key: str, count: str | None = None) -> DataFrame:
     """Replace the personal data in ``text``; all other columns and rows stay as they are.
 
-    ``count`` names a column for the number of values found.  A null text stays null and has
+    ``count`` names a column for the number of values that have the form of personal data.  A null text stays null and has
     none.  The same key gives the same pseudonyms in every run; keep it secret, as who has it
     can undo them.
     """
