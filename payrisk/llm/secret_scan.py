@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -28,14 +30,16 @@ ASSIGN = re.compile(
 FORMS = {"assign": (ASSIGN, 2, 6), "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20), "hex": (re.compile("[0-9a-f]+"), 0, 24)}
 HEX_RUN = re.compile("[0-9a-f]{24}[0-9a-f]*")
 #: Words that announce a credential, with what may stand between them and the value.  The value
-#: itself is only looked at, so that words inside it can announce another one.
+#: itself is only looked at, so that words inside it can announce another one.  A value without
+#: quotes ends at the next STOP, which a long stretch of text is searched for once.
 CONTEXT = re.compile(
     r"""(?:(?:password|passwd|passphrase|passcode|pwd|secret(?:[_ -]?key)?|token|api[_ -]?key|credentials?|private[_ -]?key"""
     r"""|access[_ -]?key|client[_ -]?key|auth(?:orization)?|bearer|login|pin)"""
     r"""(?:["']?\x20*(?:[:=]|\x20is\x20)\x20*|\x20+(?==))(?:["']?(?:bearer|basic|token)\x20+)?|\bbearer\x20+)"""
-    r"""(?:(?="([^\s"]{6,})")|(?='([^\s']{6,})')|["'=]*(?=([^\s"'<>|,;]{6,})))""",
+    r"""(?:(?="([^\s"]{6,})")|(?='([^\s']{6,})')|["'=]*()(?=[^\s"'<>|,;]{6}))""",
     re.IGNORECASE | re.ASCII,
 )
+STOP = re.compile(r"""[\s"'<>|,;]|\Z""", re.ASCII)
 #: Guesses, as a power of ten, from which a value counts as a secret.
 SECRET_GUESSES = 10.0
 #: Common parts of passwords and of prose in credential contexts, commonest first.
@@ -128,10 +132,17 @@ def find_spans(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, i
     base += [(*m.span(), "hex") for m in HEX_RUN.finditer(text)]
     order = list(FORMS)
     base.sort(key=lambda s: (s[0], order.index(s[2])))
-    added, done = [], 0
+    starts, reach = [s[0] for s in base], list(accumulate((s[1] for s in base), max))
+    added, done, stop = [], 0, -1
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if start >= done and not any(a < end and start < b for a, b, _ in base) and guess_cost(text[start:end]) >= SECRET_GUESSES:
+        if start == end:
+            if stop < start:
+                stop = STOP.search(text, start).start()
+            end = stop
+        before = bisect_left(starts, end)
+        taken = before > 0 and reach[before - 1] > start
+        if start >= done and not taken and guess_cost(text[start:end]) >= SECRET_GUESSES:
             added.append((start, end, "guess"))
             done = end
     return base, added
