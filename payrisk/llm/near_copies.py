@@ -172,11 +172,12 @@ def _buckets(classes: DataFrame) -> DataFrame:
     """Classes that share a prefix in a tree, each with the pairs of blocks it takes part in.
 
     Buckets with the same members in several trees are kept in the first of them only; a
-    bucket's size and the sum of its members' hashes tell them apart.
+    bucket's size and two independent 64-bit digests of its members tell them apart.
     """
     placed = classes.select("class_id", "copies", "prefixes", F.posexplode("prefixes").alias("tree", "prefix"))
-    sizes = placed.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("class_id"), 24)).alias("who"))
-    shared = sizes.where("n > 1").groupBy("n", "who").agg(F.min(F.struct("tree", "prefix")).alias("at")).select("n", "at.*")
+    digest = lambda name: F.bit_xor(F.xxhash64("class_id", F.lit(name))).alias(name)
+    sizes = placed.groupBy("tree", "prefix").agg(F.count("*").alias("n"), digest("who"), digest("also"))
+    shared = sizes.where("n > 1").groupBy("n", "who", "also").agg(F.min(F.struct("tree", "prefix")).alias("at")).select("n", "at.*")
     met = placed.join(shared, ["tree", "prefix"])
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     met = met.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("class_id", F.lit("block")), F.col("blocks")).cast("int"))
