@@ -18,8 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.operators.ranking import running_totals
+from payrisk.tables import materialize
+
 #: Bytes of text in one chunk, and hashes in one bucket, on average.
 CHUNK_BYTES, BUCKET_HASHES = 12_000_000, 2_000_000
+#: Chunks send their hashes straight to at most this power of two of buckets.
+DIRECT_BITS = 12
+#: Documents whose sizes one task adds up, on average.
+SIZED = 20_000
 #: Bits of an answer: a chunk of smaller ids has the hash; one of larger ids has it.
 EARLIER, LATER = 1, 2
 #: Another bit: all chunks together have the hash more than MANY times.
@@ -31,37 +38,23 @@ COUNTED_SCHEMA = RUN_SCHEMA + ", counts binary"
 def in_chunks(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` and ``chunk`` of every document, and the bytes of all texts.
 
-    Chunks follow the order of ids and hold similar amounts of text.  Their limits, eight
-    bytes for every few million bytes of text, are all that the driver keeps.  Rows without an
-    id come after all others.
+    Chunks follow the order of ids.  A new one starts at the document that begins after each
+    ``chunk_bytes`` of text, so none holds more than that and one document.  Their limits, eight
+    bytes a chunk, are all that the driver keeps.  Rows without an id come after all others.
     """
-    spark = documents.sparkSession
+    shared = documents.sparkSession.sparkContext.broadcast
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    fine = 4 * ceil(total / chunk_bytes)
-    limits = []
-    if fine:
-        shares = [i / fine for i in range(1, fine)]
-        limits = sorted(set(texts.where("doc_id is not null").approxQuantile("doc_id", shares, 0.25 / fine)))
-
-    def place(limits: list[float]):
-        shared = spark.sparkContext.broadcast(np.array(limits))
+    sizes = materialize(texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("size")))
+    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    upto = running_totals(sizes.where("doc_id is not null"), "doc_id", {"upto": F.col("size")}, descending=False, rows_per_bucket=SIZED)
+    last = upto.groupBy(F.floor((F.col("upto") - F.col("size")) / chunk_bytes)).agg(F.max("doc_id").alias("last"))
+    limits = shared(np.sort(last.toPandas()["last"].to_numpy(float))[:-1])
 
-        @F.pandas_udf("int")
-        def chunk(ids: pd.Series) -> pd.Series:
-            found = np.searchsorted(shared.value, ids.to_numpy(float), side="left")
-            return pd.Series(found.astype(np.int32))
+    @F.pandas_udf("int")
+    def chunk(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(limits.value, ids.to_numpy(float), side="left").astype(np.int32))
 
-        return chunk("doc_id").alias("chunk")
-
-    sizes = dict(texts.select(place(limits), F.octet_length("text").alias("size")).groupBy("chunk").agg(F.sum("size")).collect())
-    kept, filled = [], 0
-    for i, limit in enumerate(limits):
-        filled += sizes.get(i, 0)
-        if filled + sizes.get(i + 1, 0) > chunk_bytes:
-            kept.append(limit)
-            filled = 0
-    return texts.select("*", place(kept)), total
+    return texts.select("*", chunk("doc_id").alias("chunk")), total
 
 
 def bucket_bits(hashes: int) -> int:
@@ -69,16 +62,21 @@ def bucket_bits(hashes: int) -> int:
     return max(3, ceil(hashes / BUCKET_HASHES).bit_length())
 
 
-def send_runs(chunk: int, hashes: np.ndarray, bits: int) -> pa.Table:
+def send_runs(chunk: int, hashes: np.ndarray, bits: int, bucket: int = 0, known: int = 0) -> pa.Table:
     """A chunk's sorted distinct hashes as one row per bucket.
 
-    Bytes of equal weight are put side by side: the leading ones hardly change along a sorted
-    run, so the exchange's compression removes them.
+    If the hashes are those of one ``bucket`` by their first ``known`` bits, only the buckets
+    inside it get a row.  Bytes of equal weight are put side by side: the leading ones hardly
+    change along a sorted run, so the exchange's compression removes them.
     """
-    limits = np.searchsorted(hashes, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    buckets = np.arange(bucket << bits - known, bucket + 1 << bits - known)
+    limits = np.searchsorted(hashes, buckets[1:].astype(np.uint64) << np.uint64(64 - bits))
     runs = [r.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for r in np.split(hashes, limits)]
-    buckets = np.arange(len(runs), dtype=np.int32)
-    return pa.table({"bucket": buckets, "chunk": np.full(len(runs), chunk, np.int32), "run": pa.array(runs, pa.binary())})
+    return pa.table({"bucket": buckets.astype(np.int32), "chunk": np.full(len(runs), chunk, np.int32), "run": pa.array(runs, pa.binary())})
+
+
+def _hashes(run: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(run.as_buffer(), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
 def with_counts(runs: pa.Table, counts: np.ndarray) -> pa.Table:
@@ -94,7 +92,7 @@ def answer_runs(runs: pa.Table) -> pa.Table:
     If the runs have counts, it also says whether the hash occurs often.
     """
     order = runs["chunk"].to_numpy().argsort()
-    pieces = [np.frombuffer(runs["run"][int(i)].as_buffer(), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel() for i in order]
+    pieces = [_hashes(runs["run"][int(i)]) for i in order]
     hashes = np.concatenate(pieces)
     by_hash = hashes.argsort(kind="stable")
     same = hashes[by_hash][1:] == hashes[by_hash][:-1]
@@ -117,6 +115,38 @@ def read_answers(answers: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint8), *(np.frombuffer(answers["run"][int(i)].as_buffer(), np.uint8) for i in order)])
 
 
-def shared_hashes(runs: DataFrame) -> DataFrame:
-    """Exchange all chunks' runs and return the answers, one row per bucket and chunk."""
-    return runs.groupBy("bucket").applyInArrow(answer_runs, RUN_SCHEMA)
+def shared_hashes(runs: DataFrame, bits: int, direct: int) -> DataFrame:
+    """Exchange all chunks' runs and return the answers, one row per bucket and chunk.
+
+    The chunks have cut their runs by the first ``bits`` bits, or ``direct`` if that is less.  In
+    the second case, neighbouring chunks first merge their runs, and the merged run is cut by all
+    ``bits``.  The more buckets there are, the more chunks merge, so that pieces keep their size
+    and their number grows with the corpus, not with its square.
+    """
+    more = bits - direct
+    if more <= 0:
+        return runs.groupBy("bucket").applyInArrow(answer_runs, RUN_SCHEMA)
+    counted = "counts" in runs.columns
+
+    def merge(rows: pa.Table) -> pa.Table:
+        hashes, group = np.unique(np.concatenate([_hashes(r) for r in rows["run"]]), return_inverse=True)
+        merged = send_runs(rows["region"][0].as_py(), hashes, bits, rows["bucket"][0].as_py(), direct)
+        if not counted:
+            return merged
+        powers = np.concatenate([np.frombuffer(c.as_buffer(), np.uint8) for c in rows["counts"]])
+        return with_counts(merged, np.bincount(group, np.exp2(powers, dtype=np.float64), len(hashes)))
+
+    def answer(rows: pa.Table, others: pa.Table) -> pa.Table:
+        """What the chunks merged here have of each other, and what all others have."""
+        rows = rows.sort_by("chunk")
+        pieces = [_hashes(r) for r in rows["run"]]
+        merged, flags = np.unique(np.concatenate(pieces)), read_answers(others)
+        near = answer_runs(rows)
+        both = [np.frombuffer(n.as_buffer(), np.uint8) | flags[np.searchsorted(merged, p)] for n, p in zip(near["run"], pieces, strict=True)]
+        return near.set_column(2, "run", pa.array([f.tobytes() for f in both], pa.binary()))
+
+    runs = runs.withColumns({"region": F.shiftright("chunk", more), "range": F.col("bucket")})
+    merged = runs.groupBy("region", "range").applyInArrow(merge, COUNTED_SCHEMA if counted else RUN_SCHEMA)
+    far = merged.groupBy("bucket").applyInArrow(answer_runs, RUN_SCHEMA)
+    far = far.withColumns({"region": F.col("chunk"), "range": F.shiftright("bucket", more)})
+    return runs.groupBy("region", "range").cogroup(far.groupBy("region", "range")).applyInArrow(answer, RUN_SCHEMA)

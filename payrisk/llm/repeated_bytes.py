@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.chunks import (
-    COUNTED_SCHEMA, EARLIER, LATER, OFTEN, RUN_SCHEMA, bucket_bits, in_chunks, read_answers, send_runs, shared_hashes, with_counts,
+    COUNTED_SCHEMA, DIRECT_BITS, EARLIER, LATER, OFTEN, RUN_SCHEMA, bucket_bits, in_chunks, read_answers, send_runs, shared_hashes,
+    with_counts,
 )
 from payrisk.llm.hashing import MIX, mixed, window_hashes
 from payrisk.llm.suffix_runs import front_code, front_decode, merge_runs
@@ -205,7 +206,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
 
     def send(rows: pa.Table) -> pa.Table:
         hashes, counts = np.unique(Anchors(rows).hashes, return_counts=True)
-        return with_counts(send_runs(rows["chunk"][0].as_py(), hashes, bits), counts)
+        return with_counts(send_runs(rows["chunk"][0].as_py(), hashes, min(bits, DIRECT_BITS)), counts)
 
     def send_suffixes(rows: pa.Table, answers: pa.Table) -> pa.Table:
         found = Suffixes(Anchors(rows), read_answers(answers), suffix_bits)
@@ -248,7 +249,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         })
 
     by_chunk = placed.groupBy("chunk")
-    answers = shared_hashes(by_chunk.applyInArrow(send, COUNTED_SCHEMA))
+    answers = shared_hashes(by_chunk.applyInArrow(send, COUNTED_SCHEMA), bits, DIRECT_BITS)
     suffixes = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(send_suffixes, SUFFIX_SCHEMA)
     held = suffixes.groupBy("bucket").applyInArrow(_merge, RUN_SCHEMA)
     both = answers.withColumn("kind", F.lit(0)).union(held.withColumn("kind", F.lit(1)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm.chunks import EARLIER, RUN_SCHEMA, bucket_bits, in_chunks, read_answers, send_runs, shared_hashes
+from payrisk.llm.chunks import DIRECT_BITS, EARLIER, RUN_SCHEMA, bucket_bits, in_chunks, read_answers, send_runs, shared_hashes
 from payrisk.llm.hashing import REMEMBERED, window_hashes, word_hashes
 from payrisk.tables import read_table
 
@@ -67,7 +67,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
     bits = bucket_bits(total // 6)
 
     def send(rows: pa.Table) -> pa.Table:
-        return send_runs(rows["chunk"][0].as_py(), Windows(rows, size).distinct, bits)
+        return send_runs(rows["chunk"][0].as_py(), Windows(rows, size).distinct, min(bits, DIRECT_BITS))
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         windows = Windows(rows, size)
@@ -90,7 +90,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
         })
 
     by_chunk = placed.groupBy("chunk")
-    answers = shared_hashes(by_chunk.applyInArrow(send, RUN_SCHEMA))
+    answers = shared_hashes(by_chunk.applyInArrow(send, RUN_SCHEMA), bits, DIRECT_BITS)
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
         cut, "doc_id long, n_words long, removed array<struct<start: int, end: int>>, kept string"
     )
