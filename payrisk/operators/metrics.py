@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from payrisk.operators.ranking import rank_rows, running_totals
+from payrisk.operators.ranking import rank_rows, running_totals, top_share
 
 
 def _gcond(group_cols, prefix):
@@ -120,7 +120,8 @@ def precision_recall_at_rates(
     """
     group_cols = list(group_cols)
     spark = rows.sparkSession
-    ranked = ranked_rows(rows, score_col, label_col, tiebreak, group_cols, **kw)
+    # Ranking starts at the top, so rows far below every cut are not needed.
+    ranked = ranked_rows(top_share(rows, max(rates), score_col, group_cols), score_col, label_col, tiebreak, group_cols, **kw)
     tot = group_totals(rows, label_col, group_cols)
     rate_df = spark.createDataFrame([(float(r),) for r in rates], "rate double")
     rnd = F.ceil if rounding == "ceil" else F.floor

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from payrisk.functions.columns import day_of_step
 from payrisk.operators import metrics as M
-from payrisk.operators.ranking import exact_quantiles, rank_rows
+from payrisk.operators.ranking import exact_quantiles, rank_rows, top_share
 from payrisk.operators.scores import current_scores, labelled_scores, latest_scores
 from payrisk.schema import DEFAULT_MODEL_VERSION, REVIEW_RATES
 from payrisk.tables import materialize, read_table, run_dir
@@ -292,9 +292,9 @@ def review_rate_of(model_runs: DataFrame, version: str, rate: float | None, defa
 def review_queue(spark: SparkSession, root: str, version: str = V, rate: float | None = None) -> DataFrame:
     """The analysts' queue: the top review share of current scores, ranked, stored as a table."""
     payments, score_log, model_runs = _tables(spark, root, "payments", "score_log", "model_runs")
-    g = current_scores(score_log, payments, version, "inner")
+    g = materialize(current_scores(score_log, payments, version, "inner").select("txn_id", "score", "y"))
     r = review_rate_of(model_runs, version, rate)
-    ranked = rank_rows(g, "score", "txn_id")
+    ranked = rank_rows(top_share(g, r), "score", "txn_id")
     n = g.agg(F.count(F.lit(1)).alias("n"))
     k = n.select(F.least(F.greatest(F.ceil(F.lit(r) * F.col("n")).cast("long"), F.lit(1).cast("long")),
                          F.col("n")).alias("k"))
@@ -308,7 +308,7 @@ def review_queue(spark: SparkSession, root: str, version: str = V, rate: float |
 def daily_review_queue(spark: SparkSession, root: str, version: str = V, rate: float = 0.005) -> DataFrame:
     """Each day's top half percent of payments by current score."""
     g = _dated(spark, root, version)
-    ranked = rank_rows(g, "score", "txn_id", ["day"])
+    ranked = rank_rows(top_share(g, rate, "score", ["day"]), "score", "txn_id", ["day"])
     ks = g.groupBy("day").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("day").alias("_d"),
         F.greatest(F.ceil(F.lit(float(rate)) * F.col("n")).cast("long"), F.lit(1).cast("long")).alias("k"))

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from payrisk.plans.jobs import job_report
@@ -102,3 +103,29 @@ def test_csv_lines_made_up(spark):
     reasons = {r.line_no: r.reason for r in q.collect()}
     assert reasons == {1: "bad_header", 2: "bad_value", 4: "cell_count", 5: "cell_count",
                        6: "repeated_header", 7: "bad_value"}
+
+
+@pytest.mark.parametrize("lost", [False, True])
+def test_gold_update_that_stops_while_steps_are_replaced(spark, monkeypatch, lost):
+    path = f"{_tmp()}/gold"
+    schema = "txn_id long, step int"
+    L.write_gold(spark.createDataFrame([(1, 5), (2, 6), (3, None)], schema), path)
+    batch = spark.createDataFrame([(4, 5), (5, None)], schema)
+
+    def stop(update, path, partition_col):
+        if lost:
+            for step in ("5", "__HIVE_DEFAULT_PARTITION__"):
+                spark.range(0).write.mode("overwrite").parquet(f"{path}/step={step}")
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(L, "_replace_steps", stop)
+        with pytest.raises(InterruptedError):
+            L.upsert_steps(spark, path, batch, "second")
+    rows = lambda: sorted(map(tuple, L.read_gold(spark, path).collect()), key=lambda r: r[0])
+    want = [(1, 5), (2, 6), (3, None), (4, 5), (5, None)]
+    assert rows() == want
+    L.upsert_steps(spark, path, spark.createDataFrame([(6, 7)], schema), "third")
+    assert rows() == [*want, (6, 7)]
+    L.upsert_steps(spark, path, batch, "second")
+    assert rows() == [*want, (6, 7)]

@@ -1,12 +1,15 @@
 """Exact ranks, running totals and quantiles equal a brute-force computation, also when
 the data is cut into many buckets and one score holds a large share of rows."""
 
+import math
+import random
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from payrisk.operators import metrics as M
-from payrisk.operators.ranking import exact_quantiles, rank_rows
+from payrisk.operators.ranking import exact_quantiles, rank_rows, top_share
 
 
 def _rows(spark, n=3000, seed=7):
@@ -55,3 +58,16 @@ def test_auc_equals_pair_count(spark):
     pos, neg = pdf[pdf.y == 1].score.to_numpy(), pdf[pdf.y == 0].score.to_numpy()
     pairs = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
     assert abs(got["roc_auc"] - pairs / (len(pos) * len(neg))) < 1e-12
+
+
+def test_top_share_keeps_every_top_row(spark):
+    rng = random.Random(5)
+    rows = [(i, g, rng.choice([rng.random(), 0.5, 0.9])) for i in range(6_000) for g in ((None, "a", "b")[i % 3],)] + [(-1, "one", 0.1)]
+    df = spark.createDataFrame(rows, "txn_id long, g string, score double")
+    for share in (0.001, 0.01, 0.3, 1.0):
+        kept = top_share(df, share, "score", ["g"]).collect()
+        for g in (None, "a", "b", "one"):
+            own = sorted((-r[2], r[0]) for r in rows if r[1] == g)
+            first = own[: max(1, math.ceil(share * len(own)))]
+            assert sorted((-r.score, r.txn_id) for r in kept if r.g == g)[: len(first)] == first
+    assert top_share(df, 0.001, "score", ["g"]).count() < 3_000
