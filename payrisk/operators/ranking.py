@@ -160,14 +160,15 @@ def top_share(df: DataFrame, share: float, score_col: str = "score", group_cols:
 
     The cut is an approximate percentile, set lower than asked by twice its greatest error, so
     ranking what is left gives the same top rows as ranking everything.  A group's top row
-    always stays, and so do all rows tied with the cut.
+    always stays, and so do all rows tied with the cut.  The cuts, one row a group, go to the
+    rows, so that no group's rows have to meet in one task.
     """
     cut = F.percentile_approx(score_col, F.lit(max(0.0, 1.0 - share - 2.0 / _ACCURACY)), F.lit(_ACCURACY)).alias("_cut")
     cuts = df.groupBy(*[F.col(g).alias(f"_c{i}") for i, g in enumerate(group_cols)]).agg(cut)
     above = F.col(score_col) >= F.col("_cut")
     for i, g in enumerate(group_cols):
         above = above & F.col(g).eqNullSafe(F.col(f"_c{i}"))
-    return df.join(cuts, above).select(*df.columns)
+    return df.join(F.broadcast(cuts), above).select(*df.columns)
 
 
 def exact_quantiles(

@@ -71,3 +71,12 @@ def test_top_share_keeps_every_top_row(spark):
             first = own[: max(1, math.ceil(share * len(own)))]
             assert sorted((-r.score, r.txn_id) for r in kept if r.g == g)[: len(first)] == first
     assert top_share(df, 0.001, "score", ["g"]).count() < 3_000
+
+
+def test_top_share_leaves_groups_spread_over_tasks(spark):
+    """The cuts are sent to the rows; a join by group would put all rows of a group in one task."""
+    _, df = _rows(spark)
+    spread = df.repartition(6, "txn_id").withColumn("task", F.spark_partition_id())
+    kept = top_share(spread, 0.9, group_cols=["grp"])
+    assert kept.where(F.spark_partition_id() != F.col("task")).count() == 0
+    assert kept.select("task").distinct().count() == 6
