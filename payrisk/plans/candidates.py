@@ -8,7 +8,7 @@ from payrisk.operators import stored_trees as ST
 from payrisk.operators.features import feature_table
 from payrisk.operators.metrics import group_totals
 from payrisk.operators.quality import first_delivery
-from payrisk.operators.ranking import rank_rows
+from payrisk.operators.ranking import rank_rows, top_share
 from payrisk.operators.scores import latest_scores, payment_facts
 from payrisk.plans.jobs import p99_threshold
 from payrisk.queries.evaluation import version_metrics
@@ -40,7 +40,7 @@ def canary(payments: DataFrame, score_log: DataFrame, trees: list[Row], candidat
         F.lit(candidate), "score", F.lit(champion), "champion_score")).alias("model_version", "score")))
     k = group_totals(compared, group_cols=["model_version"]).select(
         F.col("model_version").alias("_v"), F.greatest(F.ceil(F.lit(rate) * F.col("n_rows")), F.lit(1)).alias("k"))
-    ranked = rank_rows(compared, group_cols=["model_version"]).join(F.broadcast(k), F.col("model_version") == F.col("_v"))
+    ranked = rank_rows(top_share(compared, rate, group_cols=["model_version"]), group_cols=["model_version"]).join(F.broadcast(k), F.col("model_version") == F.col("_v"))
     chosen = ranked.where(F.col("rank") <= F.col("k")).groupBy("txn_id").count()
     shared = chosen.agg(F.count(F.when(F.col("count") == 2, 1)).alias("shared"))
     versions = spark.createDataFrame([(candidate,), (champion,)], "model_version string")
