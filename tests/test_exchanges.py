@@ -1,8 +1,9 @@
-"""What jobs over all payments send between tasks: base columns only, and no stored layer again."""
+"""What jobs over all payments send between tasks: base columns only, and each feature table once."""
 
 import datetime
 
 from payrisk.operators import features as FT
+from payrisk.queries import models as MD
 from payrisk.sources import layers as L
 from payrisk.streaming.jobs import PAYMENT_SCHEMA
 
@@ -20,6 +21,20 @@ def test_joins_exchange_no_derived_columns(spark):
     assert not [c for c in ("log_amount", "amt_over_old_org", "type_DEBIT", "is_weekend") if c in joined]
 
 
+def test_scoring_reuses_the_features_of_the_fit(spark, tmp_path, monkeypatch):
+    _payments(spark).write.parquet(f"{tmp_path}/payments.parquet")
+    made = []
+    whole = FT.feature_table
+    monkeypatch.setattr(FT, "feature_table", lambda *a, **k: made.append(1) or whole(*a, **k))
+    monkeypatch.setattr(MD.J, "train_on_features", lambda feats, *a: (feats, None, None))
+    monkeypatch.setattr(MD.SC, "score_preview", lambda model, feats, *a: feats)
+    monkeypatch.setattr(MD.SC, "batch_score", lambda model, feats, *a: feats)
+    for query in (MD.score_preview, MD.batch_score):
+        made.clear()
+        assert query(spark, str(tmp_path)).count() == 80
+        assert len(made) == 1
+
+
 def test_stored_rows_become_a_layer_without_an_exchange(spark, tmp_path):
     """Each stored file becomes one file, as no row leaves the task that read it."""
     _payments(spark).repartition(1).write.parquet(f"{tmp_path}/in")
