@@ -23,8 +23,8 @@ from payrisk.llm.chunks import (
     COUNTED_SCHEMA, DIRECT_BITS, EARLIER, LATER, OFTEN, RUN_SCHEMA, bucket_bits, in_chunks, read_answers, send_runs, shared_hashes,
     with_counts,
 )
-from payrisk.llm.hashing import MIX, mixed, window_hashes
-from payrisk.llm.suffix_runs import front_code, front_decode, merge_runs
+from payrisk.llm.hashing import MIX, mixed
+from payrisk.llm.suffix_runs import common_prefix, front_code, front_decode, merge_runs
 from payrisk.tables import read_table
 
 LENGTH, GRAM = 50, 16
@@ -36,20 +36,38 @@ SUFFIX_BITS = 3
 CHUNK_BYTES = 5_000_000
 #: Bytes hashed at a time, so that the arrays stay in the processor's cache.
 PIECE = 1 << 18
+NO_ANCHOR = np.uint64(2**64 - 1)
 BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * MIX)
 SUFFIX_SCHEMA = "bucket int, chunk int, docs binary, shared binary, lengths binary, rests binary, before_lengths binary, before binary"
 
 
+def _gram_hashes(raw: np.ndarray) -> np.ndarray:
+    """Hashes of all sequences of GRAM bytes, each read as two numbers of eight bytes."""
+    words = np.ndarray(len(raw) - 7, "<u8", np.ascontiguousarray(raw), strides=(1,)).astype(np.uint64)
+    hashes = words[:-8] * MIX
+    hashes ^= hashes >> np.uint64(32)
+    hashes += words[8:]
+    hashes *= MIX
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= MIX
+    return hashes
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbours starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
 def _anchors_of(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of LENGTH bytes that lie inside a document ending at ``ends``.
 
     Returns for each anchor its place, the first and last start of the strings that have it,
     and the hash of its bytes.
     """
-    hashes = window_hashes(BYTE_HASHES[raw], GRAM)
     starts = len(raw) - LENGTH + 1
     if starts <= 0:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
+    hashes = _gram_hashes(raw)
     low_bits = np.uint64(PIECE * 2 - 1)
     least = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
     width = 1
@@ -58,14 +76,16 @@ def _anchors_of(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         width *= 2
     rest = PLACES - width
     least = np.minimum(least[: len(least) - rest], least[rest:])[:starts]
-    place = (least & low_bits).astype(np.int64)
-    at = np.arange(starts)
-    inside = at + LENGTH <= ends[np.searchsorted(ends, at, side="right")]
-    place, at = place[inside], at[inside]
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    last = np.append(first[1:], len(place)) - 1
+    # Strings that would cross the end of a document have no anchor.  No place is as large as this mark.
+    crossing = (ends[:, None] - np.arange(1, LENGTH)).ravel()
+    least[crossing[(crossing >= 0) & (crossing < starts)]] = NO_ANCHOR
+    first = _run_starts(least)
+    last = np.append(first[1:], starts) - 1
+    inside = least[first] != NO_ANCHOR
+    first, last = first[inside], last[inside]
+    place = (least[first] & low_bits).astype(np.int64)
     # Least hashes are small; mixing spreads them evenly over the buckets.
-    return (place[first], at[first], at[last], mixed(hashes[place[first]])) if len(place) else (place, at, at, hashes[:0])
+    return place, first, last, mixed(hashes[place])
 
 
 class Anchors:
@@ -89,21 +109,19 @@ class Anchors:
             place, first, last, hashes = _anchors_of(data[start:stop], ends)
             found.append((place + start, first + start, last + start, hashes))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)]
+        doc = self.ids[np.searchsorted(self.ends, columns[0], side="right")]
         order = columns[3].argsort(kind="stable")
-        self.place, self.first, self.last, self.hashes = (c[order] for c in columns)
-        self.doc = self.ids[np.searchsorted(self.ends, self.place, side="right")]
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(self.hashes, return_inverse=True)
+        self.place, self.first, self.last, self.hashes, self.doc = (c[order] for c in (*columns, doc))
+        #: Where each distinct hash starts, and for each anchor which of them it has.
+        self.starts = _run_starts(self.hashes)
+        self.group = np.repeat(np.arange(len(self.starts)), np.diff(self.starts, append=len(self.hashes)))
 
     def shared(self, answers: np.ndarray) -> np.ndarray:
         """Anchors that occur in another chunk or in several documents of this one."""
-        _, group = self.distinct()
-        low = np.full(len(answers), np.iinfo(np.int64).max)
-        high = np.full(len(answers), np.iinfo(np.int64).min)
-        np.minimum.at(low, group, self.doc)
-        np.maximum.at(high, group, self.doc)
-        return np.flatnonzero(((answers & (EARLIER | LATER) > 0) | (low < high))[group])
+        if not len(answers):
+            return np.zeros(0, np.int64)
+        several = np.minimum.reduceat(self.doc, self.starts) < np.maximum.reduceat(self.doc, self.starts)
+        return np.flatnonzero(((answers & (EARLIER | LATER) > 0) | several)[self.group])
 
 
 class Suffixes:
@@ -116,7 +134,7 @@ class Suffixes:
 
     def __init__(self, anchors: Anchors, answers: np.ndarray, bits: int):
         at = anchors.shared(answers)
-        often = (answers & OFTEN > 0)[anchors.distinct()[1][at]]
+        often = (answers & OFTEN > 0)[anchors.group[at]]
         many, at = at[often], at[~often]
         strings = anchors.last[many] - anchors.first[many] + 1
         start = np.repeat(anchors.first[many] - strings.cumsum() + strings, strings) + np.arange(strings.sum())
@@ -165,6 +183,22 @@ def _merge(runs: pa.Table) -> pa.Table:
                 if docs[run][i] > first:
                     masks[run][i] = every
             return
+        if len(least) == 2:
+            # Two surroundings have in common the strings that lie where both are equal.
+            ((suffix, prior), one), ((suffix2, prior2), two) = least.items()
+            after, ahead = common_prefix(suffix, suffix2), common_prefix(prior[::-1], prior2[::-1])
+            low = max(LENGTH - after, 0)
+            both = (1 << ahead + 1) - (1 << low) if low <= ahead else 0
+            for run, i in group:
+                doc, mask = docs[run][i], 0
+                text, before_it = suffixes[run][i], before[run][i]
+                own, other = (one, two) if text == suffix and before_it == prior else (two, one)
+                if doc > own:
+                    mask = (1 << len(before_it) + 1) - (1 << LENGTH - len(text))
+                if doc > other:
+                    mask |= both
+                masks[run][i] = mask
+            return
         holder: dict[bytes, int] = {}
         around_anchor = {}
         for (suffix, prior), doc in least.items():
@@ -205,8 +239,9 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     suffix_bits = bits + SUFFIX_BITS
 
     def send(rows: pa.Table) -> pa.Table:
-        hashes, counts = np.unique(Anchors(rows).hashes, return_counts=True)
-        return with_counts(send_runs(rows["chunk"][0].as_py(), hashes, min(bits, DIRECT_BITS)), counts)
+        found = Anchors(rows)
+        runs = send_runs(rows["chunk"][0].as_py(), found.hashes[found.starts], min(bits, DIRECT_BITS))
+        return with_counts(runs, np.diff(found.starts, append=len(found.hashes)))
 
     def send_suffixes(rows: pa.Table, answers: pa.Table) -> pa.Table:
         found = Suffixes(Anchors(rows), read_answers(answers), suffix_bits)
@@ -236,10 +271,18 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
         sums = np.append(np.zeros(1, np.int32), repeated.cumsum(dtype=np.int32))
         gone = sums[LENGTH : LENGTH + len(anchors.raw)] - sums[: len(anchors.raw)] > 0
         spans, kept, start = [], [], 0
-        for end in anchors.ends.tolist():
-            edges = np.flatnonzero(np.diff(gone[start:end], prepend=False, append=False)).reshape(-1, 2).tolist()
-            spans.append([{"start": a, "end": b} for a, b in edges])
-            limits = [start, *(start + x for e in edges for x in e), end]
+        turns = np.flatnonzero(gone[1:] != gone[:-1]) + 1
+        # Turns strictly inside a document; a run may also begin or end with it.
+        low, high = (np.searchsorted(turns, x, side).tolist() for x, side in ((np.append(0, anchors.ends[:-1]), "right"), (anchors.ends, "left")))
+        turns = turns.tolist()
+        for end, a, b in zip(anchors.ends.tolist(), low, high, strict=True):
+            edges = turns[a:b] if start < end else []
+            if start < end and gone[start]:
+                edges = [start, *edges]
+            if len(edges) % 2:
+                edges = [*edges, end]
+            spans.append([{"start": a - start, "end": b - start} for a, b in zip(edges[::2], edges[1::2], strict=True)])
+            limits = [start, *edges, end]
             kept.append(b"".join(anchors.raw[a:b] for a, b in zip(limits[::2], limits[1::2], strict=True)))
             start = end
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])

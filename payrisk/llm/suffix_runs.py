@@ -55,7 +55,7 @@ def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> Iterator[tuple[int, int
             loser[node], lost_share[node] = run, share
             return other, other_share
         a, b = strings[run][place[run]], strings[other][place[other]]
-        both = common_prefix(a, b, share)
+        both = share if a[share : share + 1] != b[share : share + 1] else common_prefix(a, b, share)
         if a[both : both + 1] < b[both : both + 1] or (len(a) == len(b) == both and run < other):
             lost_share[node] = both
             return run, share
@@ -77,5 +77,10 @@ def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> Iterator[tuple[int, int
         node = (run + width) >> 1
         run, share = (run, shares[run][at]) if at < len(strings[run]) else (-1, -1)
         while node:
-            run, share = play(run, share, node)
+            # Most games are decided by the shared lengths; only equal ones need the strings.
+            other_share = lost_share[node]
+            if other_share > share:
+                loser[node], lost_share[node], run, share = run, share, loser[node], other_share
+            elif other_share == share >= 0:
+                run, share = play(run, share, node)
             node >>= 1
