@@ -2,7 +2,10 @@
 
 import datetime
 
+import pytest
+
 from payrisk.operators import features as FT
+from payrisk.plans import evaluation as EV
 from payrisk.queries import models as MD
 from payrisk.sources import layers as L
 from payrisk.streaming.jobs import PAYMENT_SCHEMA
@@ -35,6 +38,19 @@ def test_scoring_reuses_the_features_of_the_fit(spark, tmp_path, monkeypatch):
         assert len(made) == 1
 
 
+def test_experiments_compute_features_once_for_the_split(spark, monkeypatch):
+    class Stored(Exception):
+        pass
+
+    def store(df):
+        raise Stored(df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter"))
+
+    monkeypatch.setattr(EV, "materialize", store)
+    with pytest.raises(Stored) as joins:
+        EV.experiments(_payments(spark), "unused", "unused")
+    assert joins.value.args == (2,)  # payers and payees
+
+
 def test_stored_rows_become_a_layer_without_an_exchange(spark, tmp_path):
     """Each stored file becomes one file, as no row leaves the task that read it."""
     _payments(spark).repartition(1).write.parquet(f"{tmp_path}/in")
