@@ -4,10 +4,10 @@ Sorting every suffix of a corpus would send each byte many times.  A sparse set
 enough: those that start at an anchor, the sequence of GRAM bytes with the least hash inside a
 string of LENGTH bytes.  Equal strings have equal anchors, so strings can only repeat where
 suffixes from equal anchors meet.  Chunks first learn which anchors occur elsewhere; the
-suffixes from those are sorted, exchanged as front-coded runs and merged by a loser tree, and
-the suffixes that meet decide, with the bytes before them, which strings repeat.  Around an
-anchor that occurs often, each string is a suffix of its own and goes where its hash says, so
-that only equal strings must meet and no bucket takes all that surrounds a frequent line.
+suffixes from those are sorted, exchanged as front-coded runs and merged, and the suffixes that
+meet decide, with the bytes before them, which strings repeat.  Around an anchor that occurs
+often, each string is a suffix of its own and goes where its hash says, so that only equal
+strings must meet and no bucket takes all that surrounds a frequent line.
 """
 
 from __future__ import annotations
@@ -167,14 +167,15 @@ def _merge(runs: pa.Table) -> pa.Table:
     for r in rows:
         ends = np.frombuffer(r["before_lengths"], np.uint8).cumsum(dtype=np.int64).tolist()
         before.append([r["before"][a:b] for a, b in zip([0, *ends], ends)])
-    masks = [np.zeros(len(s), np.uint64) for s in suffixes]
+    masks = [[0] * len(s) for s in suffixes]
 
     def decide(group: list[tuple[int, int]]) -> None:
         """Compare all strings around one anchor; equal surroundings are looked at once."""
         least: dict[tuple[bytes, bytes], int] = {}
         for run, i in group:
-            around = suffixes[run][i], before[run][i]
-            least[around] = min(least.get(around, docs[run][i]), docs[run][i])
+            around, doc = (suffixes[run][i], before[run][i]), docs[run][i]
+            if least.setdefault(around, doc) > doc:
+                least[around] = doc
         if len(least) == 1:
             (suffix, prior), first = next(iter(least.items()))
             strings = len(prior) + len(suffix) - LENGTH + 1
@@ -217,13 +218,15 @@ def _merge(runs: pa.Table) -> pa.Table:
     group: list[tuple[int, int]] = []
     for run, i, share in merge_runs([(s, r["shared"]) for s, r in zip(suffixes, rows, strict=True)]):
         if share < GRAM and group:
-            decide(group)
+            if len(group) > 1:
+                decide(group)
             group = []
         group.append((run, i))
-    decide(group)
+    if len(group) > 1:
+        decide(group)
     return pa.table({
         "bucket": pa.array([r["bucket"] for r in rows], pa.int32()), "chunk": pa.array([r["chunk"] for r in rows], pa.int32()),
-        "run": pa.array([m.astype("<u8").tobytes() for m in masks], pa.binary()),
+        "run": pa.array([np.array(m, "<u8").tobytes() for m in masks], pa.binary()),
     })
 
 

@@ -1,13 +1,14 @@
-"""Front-coded sorted runs of strings, and a loser tree that merges them by common prefixes.
+"""Front-coded sorted runs of strings, and their merge into one sorted order.
 
 A front-coded run stores for each string how many leading bytes it shares with the one before
-and only the rest.  The merge uses these lengths: of two strings, the one that shares more
-with the last string given out comes first, so bytes known to be equal are never compared again.
+and only the rest.  The merge tells the same of neighbours in the merged order, which is where
+strings with a common beginning meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -36,51 +37,22 @@ def front_decode(shared: bytes, lengths: bytes, rests: bytes) -> list[bytes]:
 def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> Iterator[tuple[int, int, int]]:
     """Merge sorted runs, each given with its shared lengths.
 
-    Yields run, place in the run, and bytes shared with the string before, in sorted order.
-    Each inner node of the tree keeps the run that lost there and how much its string shares
-    with the winner that passed; a new string climbs from its leaf to the root only.
+    Yields run, place in the run, and bytes shared with the string before, in sorted order; equal
+    strings come in the order of their runs.  Python's sort recognises the runs and merges them, so
+    the work for each string hardly grows with the number of runs.
     """
-    width = 1 << max(len(runs) - 1, 0).bit_length()
-    strings = [r[0] for r in runs]
-    shares = [r[1] for r in runs]
-    place = [0] * len(runs)
-    loser, lost_share = [-1] * width, [0] * width
-
-    def play(run: int, share: int, node: int) -> tuple[int, int]:
-        """The challenger meets the loser of a node; the winner goes on, the other stays."""
-        other, other_share = loser[node], lost_share[node]
-        if other < 0 or share > other_share:
-            return run, share
-        if run < 0 or other_share > share:
-            loser[node], lost_share[node] = run, share
-            return other, other_share
-        a, b = strings[run][place[run]], strings[other][place[other]]
-        both = share if a[share : share + 1] != b[share : share + 1] else common_prefix(a, b, share)
-        if a[both : both + 1] < b[both : both + 1] or (len(a) == len(b) == both and run < other):
-            lost_share[node] = both
-            return run, share
-        loser[node], lost_share[node] = run, both
-        return other, other_share
-
-    def build(node: int) -> tuple[int, int]:
-        if node >= width:
-            run = node - width
-            return (run, 0) if run < len(runs) and strings[run] else (-1, -1)
-        loser[node], lost_share[node] = build(2 * node)
-        return play(*build(2 * node + 1), node)
-
-    run, share = build(1)
-    while run >= 0:
-        at = place[run]
-        yield run, at, share
-        place[run] = at = at + 1
-        node = (run + width) >> 1
-        run, share = (run, shares[run][at]) if at < len(strings[run]) else (-1, -1)
-        while node:
-            # Most games are decided by the shared lengths; only equal ones need the strings.
-            other_share = lost_share[node]
-            if other_share > share:
-                loser[node], lost_share[node], run, share = run, share, loser[node], other_share
-            elif other_share == share >= 0:
-                run, share = play(run, share, node)
-            node >>= 1
+    strings = [s for run, _ in runs for s in run]
+    shares = b"".join(shared for _, shared in runs)
+    owner = [k for k, (run, _) in enumerate(runs) for _ in run]
+    first = [0, *accumulate(len(run) for run, _ in runs)]
+    last, before = b"", -1
+    for i in sorted(range(len(strings)), key=strings.__getitem__):
+        string, run = strings[i], owner[i]
+        if i == before + 1 and i > first[run]:
+            share = shares[i]  # its neighbour in the run came just before it
+        elif string[:1] == last[:1]:
+            share = common_prefix(string, last, 0)
+        else:
+            share = 0
+        yield run, i - first[run], share
+        last, before = string, i
